@@ -132,3 +132,13 @@ def best_condition(profile: Profile = HG38) -> Column:
 def best_candidates(df: DataFrame, profile: Profile = HG38) -> DataFrame:
     """Quality, rarity and functional filters of a profile in one ``filter``."""
     return df.filter(best_condition(profile))
+
+
+def filter_by_keys(df: DataFrame, keys: DataFrame, key: str = "variant_key") -> DataFrame:
+    """Semi-join on the variant key; the key table may repeat keys."""
+    return df.join(keys.select(key), key, "left_semi")
+
+
+def filter_by_genes(df: DataFrame, genes: DataFrame, gene: str = "gene") -> DataFrame:
+    """Semi-join on the whole gene value (``G;G-AS1`` does not match ``G``)."""
+    return df.join(genes.select(gene).filter(F.col(gene).isNotNull()), gene, "left_semi")
