@@ -69,10 +69,11 @@ def carriers_long(df: DataFrame, samples: Sequence[str], members: Sequence[str],
 
 
 def intersect_affected(df: DataFrame, samples: Sequence[str], members: Sequence[str],
-                       key_col: str = "variant_key") -> DataFrame:
-    """Each member's carrier rows whose key is carried by every member."""
-    keyed = df.withColumn(key_col, variant_key("chrom", "start", "ref", "obs"))
-    long = carriers_long(keyed, samples, members, "row_no", (key_col,))
+                       key_col: str = "variant_key", key: str = "row_no",
+                       alt: str = "obs") -> DataFrame:
+    """Each member's carrier rows whose variant key is carried by every member."""
+    keyed = df.withColumn(key_col, variant_key("chrom", "start", "ref", alt))
+    long = carriers_long(keyed, samples, members, key, (key_col,))
     n = len(set(members))
     keys = (long.groupBy(key_col).agg(F.count_distinct("sample_id").alias("_n"))
             .filter(F.col("_n") == n).select(key_col))

@@ -57,21 +57,32 @@ def plain_overlap_pairs(left: DataFrame, right: DataFrame, chrom: str = "chrom",
     return left.join(r, cond, "inner")
 
 
-def overlap_collect(left: DataFrame, right: DataFrame, values: dict[str, str], bin_size: int = DEFAULT_BIN,
-                    chrom: str = "chrom", start: str = "start", end: str = "end") -> DataFrame:
-    """Left join returning, per left row, sorted distinct arrays of right values.
+def overlap_by_locus(loci: DataFrame, right: DataFrame, values: dict[str, str],
+                     bin_size: int = DEFAULT_BIN, chrom: str = "chrom", start: str = "start",
+                     end: str = "end") -> DataFrame:
+    """Per distinct locus with a match: sorted distinct arrays of right values.
 
-    Only the left side's distinct loci take part in the overlap join; the
-    per-locus arrays are then joined back on the locus, so a left
-    table with many rows per locus is joined once per locus. ``values`` maps an
-    output column to a right column. An array with no element is null.
+    ``values`` maps an output column to a right column; nulls are not
+    collected and an empty array becomes null.
     """
-    loci = left.select(chrom, start, end).distinct()
     pairs = overlap_pairs(loci, right.select(chrom, start, end, *set(values.values())),
                           bin_size, chrom, start, end)
     aggs = [F.array_sort(F.collect_set(F.col("r_" + src))).alias(out) for out, src in values.items()]
     per_locus = pairs.groupBy(chrom, start, end).agg(*aggs)
-    per_locus = per_locus.select(
+    return per_locus.select(
         chrom, start, end,
         *[F.when(F.size(out) > 0, F.col(out)).alias(out) for out in values])
+
+
+def overlap_collect(left: DataFrame, right: DataFrame, values: dict[str, str],
+                    bin_size: int = DEFAULT_BIN, chrom: str = "chrom", start: str = "start",
+                    end: str = "end") -> DataFrame:
+    """Left join returning, per left row, sorted distinct arrays of right values.
+
+    Only the left side's distinct loci take part in the overlap join; the
+    per-locus arrays are then joined back on the locus, so a left table with
+    many rows per locus is joined once per locus.
+    """
+    loci = left.select(chrom, start, end).distinct()
+    per_locus = overlap_by_locus(loci, right, values, bin_size, chrom, start, end)
     return left.join(per_locus, [chrom, start, end], "left")
