@@ -29,15 +29,15 @@ def is_pathogenic(clnsig: Column | str) -> Column:
 
 
 def info_tag(info: Column | str, tag: str) -> Column:
-    """Value of ``TAG=value`` in a ``;``-separated INFO string, null if absent.
+    """Value of the first ``TAG=value`` in a ``;``-separated INFO string, null if absent.
 
-    Uses a regular expression instead of ``str_to_map`` so repeated keys and
-    flag tags without ``=`` never raise.
+    The INFO text is split once and the entry is found by prefix, which is
+    much cheaper than a regular expression over long INFO strings and, unlike
+    ``str_to_map``, never raises on repeated keys or flag tags without ``=``.
     """
-    pattern = r"(?:^|;)" + tag + r"=([^;]*)"
-    v = F.regexp_extract(_col(info), pattern, 1)
-    present = _col(info).rlike(pattern)
-    return F.when(present, v)
+    prefix = tag + "="
+    entry = F.get(F.filter(F.split(_col(info), ";"), lambda x: x.startswith(prefix)), 0)
+    return F.substring(entry, len(prefix) + 1, 1 << 30)
 
 
 def null_if_empty(c: Column | str) -> Column:

@@ -11,9 +11,26 @@ from varloom.sources.samples import header_samples
 REPORT_ROW_COLS = ["row_no", "chrom", "start", "end", "ref", "obs", "gene"]
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A Parquet table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+def table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """A Parquet table ``<data_dir>/<name>.parquet``.
+
+    With ``spread``, a scan that yields fewer partitions than the cluster has
+    cores (a small table stored as one file or row group) is redistributed
+    so per-row work such as call parsing runs on every core. Large inputs
+    already yield many partitions and are left alone.
+    """
+    df = spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    if spread:
+        df = spread_partitions(df)
+    return df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin repartition when the scan has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def report_and_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -27,7 +27,7 @@ def _annotation_inputs(spark: SparkSession, data_dir: str):
 
 def annotate_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort VCF as a per-allele annotated report."""
-    records = table(spark, data_dir, "vcf_records")
+    records = table(spark, data_dir, "vcf_records", spread=True)
     samples = header_samples(table(spark, data_dir, "vcf_header"))
     return run_annotate_vcf(records, samples, **_annotation_inputs(spark, data_dir))
 
@@ -96,7 +96,7 @@ def sparse_trio_report(spark: SparkSession, data_dir: str, family_id: str = "F02
 
 def case_control_report(spark: SparkSession, data_dir: str, group: str = "CC1") -> DataFrame:
     """Contrast cases with controls, annotate the kept sites once, then intersect the cases."""
-    records = table(spark, data_dir, "vcf_records")
+    records = table(spark, data_dir, "vcf_records", spread=True)
     samples = header_samples(table(spark, data_dir, "vcf_header"))
     ped = table(spark, data_dir, "cohort_samples")
     cases = role_members(ped, "case", samples, group)

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.plans.sizing import fits_broadcast
+
 DEFAULT_BIN = 10_000
 
 
@@ -29,16 +31,23 @@ def _binned(df: DataFrame, start: str, end: str, bin_size: int) -> DataFrame:
 
 def overlap_pairs(left: DataFrame, right: DataFrame, bin_size: int = DEFAULT_BIN,
                   chrom: str = "chrom", start: str = "start", end: str = "end",
-                  right_prefix: str = "r_") -> DataFrame:
+                  right_prefix: str = "r_", broadcast_right: bool | None = None) -> DataFrame:
     """Inner overlap join; right-side columns are renamed with ``right_prefix``.
 
     Both inputs have ``chrom, start, end``; the output has every left column
-    and the prefixed right columns, one row per overlapping pair.
+    and the prefixed right columns, one row per overlapping pair. The right
+    side (usually a genome-bounded reference table) is broadcast when its
+    checked size fits, so the left side is not shuffled; ``broadcast_right``
+    forces the choice either way.
     """
     r = right.select(*[F.col(c).alias(right_prefix + c) for c in right.columns])
     rc, rs, re_ = right_prefix + chrom, right_prefix + start, right_prefix + end
     lb = _binned(left, start, end, bin_size)
     rb = _binned(r, rs, re_, bin_size).withColumnRenamed("_bin", "_rbin")
+    if broadcast_right is None:
+        broadcast_right = fits_broadcast(r)
+    if broadcast_right:
+        rb = F.broadcast(rb)
     cond = ((lb[chrom] == rb[rc]) & (lb["_bin"] == rb["_rbin"])
             & (lb[start] <= F.greatest(rb[rs], rb[re_])) & (rb[rs] <= F.greatest(lb[start], lb[end])))
     first_shared = F.floor(F.greatest(lb[start], rb[rs]) / bin_size).cast("long")
