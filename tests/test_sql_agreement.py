@@ -8,9 +8,9 @@ import duckdb
 import pandas as pd
 import pytest
 
-from varloom.jobs import annotation, cohort, inheritance, io
+from varloom.jobs import annotation, cohort, inheritance, io, streaming
 
-MODULES = (inheritance, cohort, annotation, io)
+MODULES = (inheritance, cohort, annotation, io, streaming)
 CASES = sorted((m.__name__.rsplit(".", 1)[-1], name[:-4].lower())
                for m in MODULES for name in dir(m) if name.endswith("_SQL") and not name.startswith("_"))
 
@@ -18,6 +18,10 @@ CASES = sorted((m.__name__.rsplit(".", 1)[-1], name[:-4].lower())
 def _norm(v):
     if v is None or v is pd.NA:
         return None
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, float):
         return None if math.isnan(v) else round(v, 9)
     if hasattr(v, "tolist"):

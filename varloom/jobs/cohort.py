@@ -423,3 +423,7 @@ RECONCILE_TABLES_SQL = (
     "(SELECT count(*) FROM (SELECT * FROM ka EXCEPT SELECT * FROM kb)) AS n_unmatched "
     "UNION ALL SELECT 'hits', (SELECT count(*) FROM b), (SELECT count(*) FROM kb), "
     "(SELECT count(*) FROM (SELECT * FROM kb EXCEPT SELECT * FROM ka))")
+READ_REPORT_SQL = (
+    f"WITH {_HEADER} SELECT row_no, chrom, start, \"end\", ref, obs, alt_index, gene, func, "
+    "list_transform(calls, lambda c, i: {'sample_id': h.f[9 + i], 'raw': c}) AS calls "
+    "FROM variant_report, h WHERE len(calls) = len(h.f) - 9")

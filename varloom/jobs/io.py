@@ -163,3 +163,9 @@ PUBLISH_ANNOTATION_DB_SQL = (
     "AS clnsig FROM cx) SELECT chrom, start, \"end\", ref, alt, release, clnsig FROM (SELECT *, "
     "row_number() OVER (PARTITION BY chrom, start, \"end\", ref, alt ORDER BY release DESC, "
     "line_no DESC) AS rn FROM db) WHERE rn = 1")
+LOAD_VCF_SQL = (
+    f"WITH {_HEADER} SELECT line_no, {q.canon_chrom()} AS chrom, pos, ref, string_split(alt, ',') AS alts, "
+    "qual, filter, info, format, list_transform(calls, lambda c, i: {'sample_id': h.f[9 + i], "
+    "'alleles': list_transform(string_split_regex(split_part(c, ':', 1), '[/|]'), "
+    "lambda a: TRY_CAST(a AS INTEGER)), 'phased': contains(split_part(c, ':', 1), '|'), 'raw': c}) AS calls "
+    "FROM vcf_records, h WHERE len(calls) = len(h.f) - 9")

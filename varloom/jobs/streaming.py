@@ -28,3 +28,16 @@ def incremental_vcf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
                                     file_pattern="vcf_records*.parquet")
         query.awaitTermination()
     return ingest.distinct_records(spark, out_dir)
+
+
+# ------------------------------------------------- plain-SQL statement of the result
+# The streamed result equals this one-pass statement over the same records.
+
+INCREMENTAL_VCF_INGEST_SQL = (
+    "WITH h AS (SELECT string_split(text, chr(9)) AS f FROM vcf_header WHERE text LIKE '#CHROM%'), "
+    "r AS (SELECT line_no, CASE WHEN regexp_replace(chrom, '^chr', '') = 'M' THEN 'MT' "
+    "ELSE regexp_replace(chrom, '^chr', '') END AS chrom, pos, upper(ref) AS ref, upper(alt) AS alt, qual, "
+    "filter, info, format, calls FROM vcf_records WHERE len(calls) = (SELECT len(h.f) - 9 FROM h)) "
+    "SELECT min(line_no) AS line_no, chrom, pos, ref, string_split(alt, ',') AS alts, "
+    "CAST(len(calls) AS INTEGER) AS n_calls FROM r GROUP BY chrom, pos, ref, alt, qual, filter, info, "
+    "format, calls")
