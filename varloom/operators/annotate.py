@@ -89,7 +89,8 @@ def annotate_region_scores(variants: DataFrame, scores: DataFrame,
 
 
 def combine_hits(variants: DataFrame, hits: DataFrame, dbs: Sequence[str],
-                 on: Sequence[str] = tuple(IDENTITY), missing: str = "") -> DataFrame:
+                 on: Sequence[str] = tuple(IDENTITY), missing: str = "",
+                 distinct_input: bool = False) -> DataFrame:
     """One row per distinct identity with a column per database, in sorted name order.
 
     Hits are reduced to the last line per database and identity, pivoted over
@@ -97,7 +98,8 @@ def combine_hits(variants: DataFrame, hits: DataFrame, dbs: Sequence[str],
     the distinct identities. An unmatched database gives ``missing``.
     """
     dbs = sorted(dbs)
-    ids = variants.select(*on).distinct()
+    ids = variants.select(*on)
+    ids = ids if distinct_input else ids.distinct()
     last = dedupe_hits(hits.filter(F.col("db").isin(dbs)))
     last = last.withColumnRenamed("obs", "alt") if "alt" in on else last
     wide = last.groupBy(*on).pivot("db", dbs).agg(F.first("value"))

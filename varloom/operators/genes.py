@@ -182,12 +182,17 @@ def gene_context_by_locus(loci: DataFrame, transcripts: DataFrame, splice_distan
     return genic.unionByName(intergenic)
 
 
-def coding_changes(alleles: DataFrame, transcripts: DataFrame, bin_size: int = 10_000) -> DataFrame:
-    """Per (allele, coding transcript with a CDS exon hit): effect and cDNA/protein change."""
+def coding_changes(alleles: DataFrame, transcripts: DataFrame, bin_size: int = 10_000,
+                   distinct_input: bool = False) -> DataFrame:
+    """Per (allele, coding transcript with a CDS exon hit): effect and cDNA/protein change.
+
+    ``distinct_input`` says the alleles are already one row per identity.
+    """
     tx = prepare_transcripts(transcripts).filter(F.col("cds_start").isNotNull()).select(
         "chrom", "start", "end", "transcript_id", "gene", "strand", "cds_start", "cds_end",
         "exons", "cds_sequence")
-    keys = alleles.select("chrom", "start", "end", "ref", "alt").distinct()
+    keys = alleles.select("chrom", "start", "end", "ref", "alt")
+    keys = keys if distinct_input else keys.distinct()
     p = overlap_pairs(keys, tx, bin_size)
     s, e = F.col("start"), F.greatest(F.col("start"), F.col("end"))
     cs, ce, exons = F.col("r_cds_start"), F.col("r_cds_end"), F.col("r_exons")
@@ -247,9 +252,9 @@ def annotate_coding_effect(alleles: DataFrame, transcripts: DataFrame,
 
 
 def coding_effect_by_identity(alleles: DataFrame, transcripts: DataFrame,
-                              bin_size: int = 10_000) -> DataFrame:
+                              bin_size: int = 10_000, distinct_input: bool = False) -> DataFrame:
     """Most severe ``exonic_func`` and all ``aa_change`` values per allele identity."""
-    changes = coding_changes(alleles, transcripts, bin_size)
+    changes = coding_changes(alleles, transcripts, bin_size, distinct_input)
     ident = ["chrom", "start", "end", "ref", "alt"]
     per = changes.groupBy(*ident).agg(
         F.min(F.struct(_order_index(EFFECT_ORDER, F.col("exonic_func")).alias("o"),

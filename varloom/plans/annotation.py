@@ -19,7 +19,8 @@ from varloom.functions.alleles import IDENTITY, canonical_chrom, is_skippable_al
 from varloom.functions.genotypes import genotype_alleles
 from varloom.operators import annotate as ann
 from varloom.operators import genes
-from varloom.operators.intervals import overlap_by_locus
+from varloom.operators.intervals import overlap_by_locus, overlap_pairs
+from varloom.plans.sizing import broadcast_if_small
 from varloom.plans.layouts import arrange_report
 from varloom.sources import databases as dbs
 
@@ -78,6 +79,24 @@ def _joined_text(c: str, sep: str) -> F.Column:
     return F.coalesce(F.array_join(F.col(c).cast("array<string>"), sep), F.lit(MISSING))
 
 
+def region_columns(loci: DataFrame, regions: DataFrame, protocol: Protocol) -> DataFrame:
+    """Track names and panel labels per locus from one overlap join over all tracks.
+
+    Each output column collects, per locus, the sorted distinct values of the
+    pairs that belong to it (``collect_set`` skips the nulls of other tracks).
+    """
+    pairs = overlap_pairs(loci, regions.select("chrom", "start", "end", "track", "name"))
+    is_panel = ~F.col("r_track").isin(list(ann.NON_PANEL_TRACKS))
+    aggs = [F.array_sort(F.collect_set(F.when(F.col("r_track") == track, F.col("r_name"))))
+            .alias(column) for column, track in protocol.tracks.items()]
+    aggs.append(F.array_sort(F.collect_set(F.when(is_panel, F.col("r_track"))))
+                .alias(protocol.panel_column))
+    per = pairs.groupBy("chrom", "start", "end").agg(*aggs)
+    cols = [*protocol.tracks, protocol.panel_column]
+    return per.select("chrom", "start", "end",
+                      *[F.when(F.size(c) > 0, F.col(c)).alias(c) for c in cols])
+
+
 def annotate_identities(ids: DataFrame, hits: DataFrame, clinvar: DataFrame, regions: DataFrame,
                         scores: DataFrame, transcripts: DataFrame,
                         protocol: Protocol = HG38_PROTOCOL) -> DataFrame:
@@ -88,27 +107,25 @@ def annotate_identities(ids: DataFrame, hits: DataFrame, clinvar: DataFrame, reg
     end, so the plan grows linearly with the number of sources.
     """
     locus = ["chrom", "start", "end"]
-    loci = ids.select(*locus).distinct()
+    loci = ids.select(*locus).distinct().checkpoint()
     context = genes.gene_context_by_locus(loci, transcripts, protocol.splice_distance, protocol.flank)
-    coding = genes.coding_effect_by_identity(ids, transcripts)
-    combined = ann.combine_hits(ids, hits, protocol.hit_databases, missing=MISSING)
+    coding = genes.coding_effect_by_identity(ids, transcripts, distinct_input=True)
+    combined = ann.combine_hits(ids, hits, protocol.hit_databases, missing=MISSING,
+                                distinct_input=True)
     combined = combined.select(*IDENTITY, *[F.col(f"`{d}`").alias(HIT_COLUMN_NAMES.get(d, d))
                                             for d in sorted(protocol.hit_databases)])
-    cv = clinvar.select(*IDENTITY, "clnalleleid", "clndn", "clndisdb", "clnrevstat", "clnsig")
+    cv = broadcast_if_small(
+        clinvar.select(*IDENTITY, "clnalleleid", "clndn", "clndisdb", "clnrevstat", "clnsig"))
     out = (ids.join(context, locus, "left").join(coding, IDENTITY, "left")
            .join(combined, IDENTITY, "left").join(cv, IDENTITY, "left"))
-    for column, track in protocol.tracks.items():
-        per = overlap_by_locus(loci, regions.filter(F.col("track") == track), {column: "name"})
-        out = out.join(per, locus, "left").withColumn(column, _joined_text(column, ","))
-    panel_regions = regions.filter(~F.col("track").isin(list(ann.NON_PANEL_TRACKS)))
-    per = overlap_by_locus(loci, panel_regions, {protocol.panel_column: "track"})
-    out = out.join(per, locus, "left").withColumn(
-        protocol.panel_column, _joined_text(protocol.panel_column, ";"))
+    out = out.join(region_columns(loci, regions, protocol), locus, "left")
     scored = scores.withColumn("chrom", canonical_chrom("chrom"))
     per = overlap_by_locus(loci, scored, protocol.score_columns)
     out = out.join(per, locus, "left")
-    for column in protocol.score_columns:
-        out = out.withColumn(column, _joined_text(column, ","))
+    text_cols = {**{c: "," for c in protocol.tracks}, protocol.panel_column: ";",
+                 **{c: "," for c in protocol.score_columns}}
+    for column, sep in text_cols.items():
+        out = out.withColumn(column, _joined_text(column, sep))
     fill = {c: MISSING for c in ("func", "gene", "gene_detail", "exonic_func", "aa_change",
                                  "clnalleleid", "clndn", "clndisdb", "clnrevstat", "clnsig")}
     return out.fillna(fill)
