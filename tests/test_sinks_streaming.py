@@ -91,3 +91,24 @@ def test_stream_restart_without_loss_or_repeats(spark, sf001, scratch):
     assert sorted(map(tuple, got.select(*cols).collect())) == sorted(map(tuple, want.select(*cols).collect()))
     assert got.select("line_no").distinct().count() == got.count()
 
+
+
+def test_write_vcf_text_parts_concatenate_in_order(spark, scratch):
+    # Made-up numbered lines, shuffled, so the writer has to restore the order.
+    n = 2000
+    df = spark.createDataFrame([(i, f"line {i}") for i in range(n, 0, -1)], "seq long, text string")
+    path = os.path.join(scratch, "sample_vcf")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sinks.write_vcf_text(df.repartition(7), path)
+    finally:
+        spark.conf.set(key, before)
+    parts = sinks.read_vcf_parts(spark, path)
+    assert len(parts) > 1
+    text = []
+    for p in parts:
+        with open(p.removeprefix("file:")) as f:
+            text += f.read().splitlines()
+    assert text == [f"line {i}" for i in range(1, n + 1)]

@@ -18,6 +18,7 @@ from varloom.jobs.common import REPORT_ROW_COLS, report_and_samples, table
 from varloom.operators import filters as flt
 from varloom.operators import ordering, reshape
 from varloom.plans.layouts import arrange_report as arrange
+from varloom.session import reliable_checkpoint
 from varloom.sinks import tables as sinks
 from varloom.sources import databases as dbs
 from varloom.sources.samples import FIXED_VCF_FIELDS, header_samples, sample_index
@@ -99,7 +100,7 @@ def export_sample_vcf(spark: SparkSession, data_dir: str, sample: str = "F01-1")
 def write_variant_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw site list converted to headerless, normalised variant-list text with scores."""
     sites, short = dbs.import_site_list(table(spark, data_dir, "site_lines"))
-    variants = dbs.site_variant_list(sites).checkpoint()
+    variants = reliable_checkpoint(dbs.site_variant_list(sites))
     path = sinks.fresh_path(spark, "variant_list")
     sinks.write_variant_list(variants, path)
     return variants

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from varloom.session import reliable_checkpoint
+
 
 def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "rank",
                 checkpoint: bool = True) -> DataFrame:
@@ -22,7 +24,7 @@ def global_rank(df: DataFrame, order: Sequence[Column | str], rank_col: str = "r
     ordered = ordered.select("*", F.spark_partition_id().alias("_pid"),
                              F.monotonically_increasing_id().alias("_mid"))
     if checkpoint:
-        ordered = ordered.checkpoint(eager=True)
+        ordered = reliable_checkpoint(ordered)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",

@@ -21,6 +21,7 @@ from varloom.operators import annotate as ann
 from varloom.operators import genes
 from varloom.operators.intervals import overlap_by_locus, overlap_pairs
 from varloom.plans.sizing import broadcast_if_small
+from varloom.session import reliable_checkpoint
 from varloom.plans.layouts import arrange_report
 from varloom.sources import databases as dbs
 
@@ -107,7 +108,7 @@ def annotate_identities(ids: DataFrame, hits: DataFrame, clinvar: DataFrame, reg
     end, so the plan grows linearly with the number of sources.
     """
     locus = ["chrom", "start", "end"]
-    loci = ids.select(*locus).distinct().checkpoint()
+    loci = reliable_checkpoint(ids.select(*locus).distinct())
     context = genes.gene_context_by_locus(loci, transcripts, protocol.splice_distance, protocol.flank)
     coding = genes.coding_effect_by_identity(ids, transcripts, distinct_input=True)
     combined = ann.combine_hits(ids, hits, protocol.hit_databases, missing=MISSING,
@@ -143,7 +144,7 @@ def annotate_vcf(records: DataFrame, samples: Sequence[str], hits: DataFrame,
     rows = allele_rows(records, len(samples))
     # The distinct identities feed every source; storing them once cuts the
     # lineage so each source scans a small stored table.
-    ids = rows.select(*IDENTITY).distinct().checkpoint()
+    ids = reliable_checkpoint(rows.select(*IDENTITY).distinct())
     clinvar = dbs.latest_release(dbs.build_clinvar_db(clinvar_records))
     annotation = annotate_identities(ids, dbs.read_hits(hits) if "source_file" in hits.columns else hits,
                                      clinvar, regions, scores, transcripts, protocol)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and
 # coalesces shuffle partitions from runtime sizes, and skew-join splitting
@@ -45,17 +45,19 @@ def get_spark(app_name: str = "varloom", master: str | None = None,
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a scratch one only when unset.
+    """Return the shared checkpoint folder, creating a scratch one only in local mode.
 
     A cluster names its shared folder in ``spark.checkpoint.dir``; that value
-    always wins. Only a session without one (a local run or a test) gets a
-    fresh scratch folder.
+    always wins. Only a local session without one (a local run or a test)
+    gets a fresh scratch folder: on a cluster a machine-local folder would
+    not survive the loss of an executor, so a missing setting is an error.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.sparkContext.getCheckpointDir() if hasattr(
-            spark.sparkContext, "getCheckpointDir") else None
+        current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         current = tempfile.mkdtemp(prefix="varloom-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not spark.sparkContext.getCheckpointDir():
@@ -66,3 +68,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A folder for a job's own intermediate tables under the checkpoint folder."""
     return os.path.join(ensure_checkpoint_dir(spark), name)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df.checkpoint()`` into the session's shared checkpoint folder.
+
+    The stored copy cuts the lineage, and because it lives in the shared
+    folder, losing an executor later does not recompute the plan before it.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -80,13 +80,23 @@ def write_variant_list(df: DataFrame, path: str, include_score: bool = True) ->
 
 
 def write_vcf_text(lines: DataFrame, path: str, order_col: str = "seq") -> None:
-    """Write ordered text lines as a single VCF file.
+    """Write numbered text lines as a VCF split into ordered part files.
 
-    A VCF is one file per sample, so the (already filtered) lines are
-    range-sorted and written by one task at the end; the heavy filtering
-    stays distributed.
+    The lines are range-partitioned on ``order_col`` and sorted within each
+    partition, so part ``i`` holds only lines that come before those of part
+    ``i + 1``: concatenating the part files in name order (``cat part-*``)
+    gives the VCF, header first. No single task handles the whole file.
     """
-    lines.orderBy(order_col).select("text").coalesce(1).write.text(path)
+    (lines.repartitionByRange(order_col).sortWithinPartitions(order_col)
+     .select("text").write.text(path))
+
+
+def read_vcf_parts(spark: SparkSession, path: str) -> list[str]:
+    """The part files of a folder written by :func:`write_vcf_text`, in file order."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [st.getPath().toString() for st in fs.listStatus(jvm_path)]
+    return sorted(n for n in names if os.path.basename(n).startswith("part-"))
 
 
 class ClinvarStore:
