@@ -90,3 +90,17 @@ def test_clinvar_upsert_is_idempotent(spark):
     again = dbs.upsert_clinvar_releases(once.select(*db.columns), db)
     rows = sorted(tuple(r) for r in again.select("chrom", "start", "ref", "alt", "release", "clnsig").collect())
     assert rows == [("1", 10, "A", "G", "20240101", "Pathogenic"), ("1", 21, "T", "-", "20230101", None)]
+
+
+def test_row_genotype_alleles_matches_per_call_split(spark):
+    from pyspark.sql import functions as F
+    from varloom.functions.genotypes import genotype_alleles, row_genotype_alleles
+    # Made-up calls: phased, haploid, no-calls, extra sub-fields, a null call and empty rows.
+    rows = [(["0/1:12,9:21", "1|2:3", "./.", "1"],), (["0|0:PGT=0|1", None, "2/."],), ([],), ([None],),
+            (["."],)]
+    df = spark.createDataFrame(rows, "calls array<string>")
+    got = df.select(row_genotype_alleles("calls").alias("a")).collect()
+    want = df.select(F.flatten(F.transform(F.array_compact("calls"), lambda c: genotype_alleles(c)))
+                     .alias("a")).collect()
+    assert [r["a"] for r in got] == [r["a"] for r in want]
+    assert got[0]["a"] == ["0", "1", "1", "2", ".", ".", "1"]

@@ -40,6 +40,21 @@ def genotype_alleles(call: Column | str) -> Column:
     return F.split(genotype_text(call), r"[/|]")
 
 
+def row_genotype_alleles(calls: Column | str) -> Column:
+    """Allele tokens of every call of a row, in call order, as one array.
+
+    Equal to flattening :func:`genotype_alleles` over the calls, but the calls
+    are joined with tabs (which a VCF sample field cannot hold) and split
+    once, so a row costs two regular-expression passes instead of one per
+    sample, with no lambda outside generated code. Null calls hold no
+    alleles; a row without calls gives an empty array.
+    """
+    calls = _col(calls)
+    genotypes = F.regexp_replace(F.array_join(calls, "\t"), ":[^\t]*", "")
+    return F.when(F.size(F.array_compact(calls)) > 0, F.split(genotypes, "[/|\t]")).otherwise(
+        F.array().cast("array<string>"))
+
+
 def allele_numbers(call: Column | str) -> Column:
     """Allele numbers of the genotype as ints, ``.`` (or junk) as null."""
     return F.transform(genotype_alleles(call), lambda a: a.try_cast("int"))

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.alleles import IDENTITY, variant_key
-from varloom.functions.genotypes import (call_state, genotype_alleles, state_is_absent,
-                                         state_is_carrier, state_is_het)
+from varloom.functions.genotypes import (call_state, genotype_alleles, row_genotype_alleles,
+                                         state_is_absent, state_is_carrier, state_is_het)
 from varloom.functions.values import is_pathogenic
 from varloom.operators.reshape import split_alleles
 from varloom.sources.samples import sample_index, sample_indices
@@ -24,10 +24,10 @@ from varloom.sources.samples import sample_index, sample_indices
 def cohort_allele_fraction(records: DataFrame, calls: str = "calls") -> DataFrame:
     """Per (line, ALT): called copies of the ALT over all called alleles; null if none.
 
-    The genotypes of a line are flattened once; each ALT's copies are counted
+    The genotypes of a line are split once; each ALT's copies are counted
     with ``array_remove`` on that array.
     """
-    all_alleles = F.flatten(F.transform(F.col(calls), lambda c: genotype_alleles(c)))
+    all_alleles = row_genotype_alleles(calls)
     lines = records.select("line_no", "alt",
                            F.array_remove(all_alleles, ".").alias("_called"))
     alts = split_alleles(lines, keep=("line_no", "_called"))

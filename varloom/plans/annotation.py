@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.alleles import IDENTITY, canonical_chrom, is_skippable_alt, normalized_allele
-from varloom.functions.genotypes import genotype_alleles
+from varloom.functions.genotypes import row_genotype_alleles
 from varloom.operators import annotate as ann
 from varloom.operators import genes
 from varloom.operators.intervals import overlap_by_locus, overlap_pairs
@@ -64,7 +64,7 @@ def allele_rows(records: DataFrame, n_samples: int) -> DataFrame:
     alt_index = (F.col("_i") + 1).cast("int")
     row_no = F.when(alt_index < MAX_ALTS, F.col("line_no") * MAX_ALTS + alt_index).otherwise(
         F.raise_error(F.lit("more alternate alleles on one line than the row number allows")))
-    called = F.array_remove(F.flatten(F.transform("calls", lambda c: genotype_alleles(c))), ".")
+    called = F.array_remove(row_genotype_alleles("calls"), ".")
     copies = F.size(called) - F.size(F.array_remove(called, alt_index.cast("string")))
     return x.select(
         row_no.cast("long").alias("row_no"), "line_no", alt_index.alias("alt_index"),
