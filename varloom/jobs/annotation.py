@@ -82,18 +82,20 @@ def merge_annotation_tables(spark: SparkSession, data_dir: str,
 
 
 def upsert_clinvar_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every release in date order to an empty database, then re-apply the last one.
+    """Merge every dated release into an empty database, then re-apply the newest one.
 
-    Each release is merged into the stored table (a Parquet table written to
-    the session's checkpoint folder); the final re-application shows the
-    merge is idempotent.
+    The winner of each allele is a maximum over ``(release, line_no)``, so all
+    pending releases merge in one distributed aggregate, in any order, into
+    the stored table (a Parquet table in the session's checkpoint folder).
+    Merging the newest release again leaves the table unchanged, which is
+    what makes a rerun after a failure safe.
     """
     from varloom.sinks.tables import ClinvarStore
     records = dbs.build_clinvar_db(table(spark, data_dir, "clinvar_records"))
     store = ClinvarStore.fresh(spark, "clinvar_upsert")
-    releases = sorted(r[0] for r in records.select("release").distinct().collect())
-    for rel in releases + releases[-1:]:
-        store.merge(records.filter(F.col("release") == rel))
+    store.merge(records)
+    newest = records.filter(F.col("release") == records.agg(F.max("release")).first()[0])
+    store.merge(newest)
     return store.read().select(*IDENTITY, "release", "clnsig", "clnrevstat")
 
 
