@@ -58,19 +58,22 @@ def allele_rows(records: DataFrame, n_samples: int) -> DataFrame:
     :func:`varloom.sources.vcf.parse_records` for the quarantine table).
     """
     ok = records.filter(F.coalesce(F.size("calls") == n_samples, F.lit(False)))
+    # The called alleles of all samples, built once per line rather than once
+    # per ALT and per use.
+    ok = ok.select("*", F.array_remove(row_genotype_alleles("calls"), ".").alias("_called"))
     x = ok.select("*", F.posexplode(F.split("alt", ",", -1)).alias("_i", "_a"))
     x = x.filter(~is_skippable_alt("_a"))
     n = normalized_allele(F.col("pos"), F.col("ref"), F.col("_a"))
     alt_index = (F.col("_i") + 1).cast("int")
     row_no = F.when(alt_index < MAX_ALTS, F.col("line_no") * MAX_ALTS + alt_index).otherwise(
         F.raise_error(F.lit("more alternate alleles on one line than the row number allows")))
-    called = F.array_remove(row_genotype_alleles("calls"), ".")
-    copies = F.size(called) - F.size(F.array_remove(called, alt_index.cast("string")))
+    n_called = F.size("_called")
+    copies = n_called - F.size(F.array_remove("_called", alt_index.cast("string")))
     return x.select(
         row_no.cast("long").alias("row_no"), "line_no", alt_index.alias("alt_index"),
         canonical_chrom("chrom").alias("chrom"), n["start"].alias("start"), n["end"].alias("end"),
         n["ref"].alias("ref"), n["alt"].alias("alt"),
-        F.when(F.size(called) > 0, copies / F.size(called)).alias("allele_fraction"),
+        F.when(n_called > 0, copies / n_called).alias("allele_fraction"),
         F.col("chrom").alias("vcf_chrom"), F.col("pos").alias("vcf_pos"), F.col("vid").alias("vcf_id"),
         F.col("ref").alias("vcf_ref"), F.col("alt").alias("vcf_alt"), "qual", "filter", "info",
         "format", "calls")
