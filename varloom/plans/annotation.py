@@ -120,12 +120,16 @@ def annotate_identities(ids: DataFrame, hits: DataFrame, clinvar: DataFrame, reg
                                             for d in sorted(protocol.hit_databases)])
     cv = broadcast_if_small(
         clinvar.select(*IDENTITY, "clnalleleid", "clndn", "clndisdb", "clnrevstat", "clnsig"))
-    out = (ids.join(context, locus, "left").join(coding, IDENTITY, "left")
-           .join(combined, IDENTITY, "left").join(cv, IDENTITY, "left"))
-    out = out.join(region_columns(loci, regions, protocol), locus, "left")
     scored = scores.withColumn("chrom", canonical_chrom("chrom"))
-    per = overlap_by_locus(loci, scored, protocol.score_columns)
-    out = out.join(per, locus, "left")
+    per_score = overlap_by_locus(loci, scored, protocol.score_columns)
+    # Locus-keyed sources first, then identity-keyed ones: each group of left
+    # joins reuses one hash partitioning of the identities, and the result
+    # leaves partitioned by identity, ready for the join to the allele rows.
+    out = (ids.join(context, locus, "left")
+           .join(region_columns(loci, regions, protocol), locus, "left")
+           .join(per_score, locus, "left")
+           .join(coding, IDENTITY, "left").join(combined, IDENTITY, "left")
+           .join(cv, IDENTITY, "left"))
     text_cols = {**{c: "," for c in protocol.tracks}, protocol.panel_column: ";",
                  **{c: "," for c in protocol.score_columns}}
     for column, sep in text_cols.items():
