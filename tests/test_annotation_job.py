@@ -101,3 +101,40 @@ def test_allele_fraction_matches_cohort_fraction(both):
             assert g is None or math.isnan(g)
         else:
             assert g == pytest.approx(w)
+
+
+def _dosage(call, alt_index):
+    alleles = call.split(":", 1)[0].replace("|", "/").split("/")
+    return sum(a == str(alt_index) for a in alleles)
+
+
+def test_case_control_report_all_tier_by_brute_force(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.01")
+    con = _duck(data_dir)
+    text = con.execute("SELECT text FROM vcf_header WHERE starts_with(text, '#CHROM')").fetchone()[0]
+    samples = text.split("\t")[9:]
+    cases = [r[0] for r in con.execute(
+        "SELECT sample_id FROM cohort_samples WHERE family_id = 'CC1' AND role = 'case'").fetchall()
+        if r[0] in samples]
+    kept_lines = {r[0] for r in con.execute(coh_jobs.CONTRAST_CASES_CONTROLS_SQL).fetchall()}
+    # Annotation is per allele identity, so the annotation of the kept lines is
+    # the full annotation restricted to them.
+    rows = [r for r in reports.annotate_vcf(spark, data_dir)
+            .select("row_no", "line_no", "alt_index", "chrom", "start", "ref", "obs", "calls").collect()
+            if r["line_no"] in kept_lines]
+    cases_by_key, carrier_rows = {}, set()
+    for r in rows:
+        key = "-".join([r["chrom"].removeprefix("chr"), str(r["start"]), r["ref"], r["obs"]])
+        for c in cases:
+            if _dosage(r["calls"][samples.index(c)], r["alt_index"]) > 0:
+                cases_by_key.setdefault(key, set()).add(c)
+                carrier_rows.add((c, r["row_no"], key))
+    shared = {k for k, v in cases_by_key.items() if v == set(cases)}
+    want = {(c, row_no) for c, row_no, key in carrier_rows if key in shared}
+    assert want
+    out = reports.case_control_report(spark, data_dir)
+    got = {(r["sample_id"], r["row_no"]) for r in out.filter("tier = 'all'").collect()}
+    assert got == want
+    best = {(r["sample_id"], r["row_no"]) for r in out.filter("tier = 'best'").collect()}
+    assert best <= got
+    assert out.count() == len(got) + len(best)

@@ -26,6 +26,7 @@ from varloom.operators.inheritance import (MATERNAL, PATERNAL, _affected_states,
                                            with_role_states)
 from varloom.plans.profiles import (CASE_CONTROL_HG38, COUPLE, HG38, SPLICE_CLASSES, TWIN,
                                     Profile)
+from varloom.session import reliable_checkpoint
 
 ALL, SPLICE, BEST = "all", "splice", "best"
 
@@ -151,8 +152,11 @@ def case_control_report(annotated: DataFrame, samples: Sequence[str], cases: Seq
     ``annotated`` is the annotation of the contrasted sites (annotated once,
     not once per sample).
     """
-    shared = cohort.intersect_affected(annotated, samples, cases, key=key)
-    rows = annotated.join(shared.drop("variant_key"), key, "inner")
+    # Stored once: the intersection and the join back both read it, and
+    # neither recomputes the annotation.
+    stored = reliable_checkpoint(annotated)
+    shared = cohort.intersect_affected(stored, samples, cases, key=key)
+    rows = stored.join(shared.drop("variant_key"), key, "inner")
     tiers = F.filter(F.array(F.lit(ALL), F.when(best_condition(profile), F.lit(BEST))),
                      lambda x: x.isNotNull())
     return rows.withColumn("tier", F.explode(tiers))
