@@ -145,21 +145,42 @@ def twin_results(df: DataFrame, samples: Sequence[str], twins: Sequence[str], mo
     return sparse_results(joined, ("sample_id",))
 
 
+def twin_key_presence(results: DataFrame, a: str, b: str) -> DataFrame:
+    """Per ``(model, variant_key)``: whether twin ``a``'s and twin ``b``'s results hold it.
+
+    One aggregate with partial combining, so a key repeated in many rows costs
+    one small record per partition.
+    """
+    return results.groupBy("model", "variant_key").agg(
+        F.bool_or(F.col("sample_id") == a).alias("_in_a"),
+        F.bool_or(F.col("sample_id") == b).alias("_in_b"))
+
+
+def twin_sharing(results: DataFrame, a: str, b: str) -> DataFrame:
+    """Result rows labelled ``sharing``: discordant rows of either twin, concordant rows of ``a``.
+
+    A row is discordant when the other twin's result for the same model lacks
+    its key, and concordant (reported for ``a`` only) when it holds it. The
+    results are read twice (the key presence and the rows), not once per twin
+    and per label.
+    """
+    x = results.join(twin_key_presence(results, a, b), ["model", "variant_key"], "inner")
+    is_a, is_b = F.col("sample_id") == a, F.col("sample_id") == b
+    sharing = (F.when((is_a & ~F.col("_in_b")) | (is_b & ~F.col("_in_a")), F.lit("discordant"))
+               .when(is_a & F.col("_in_b"), F.lit("concordant")))
+    return (x.select(*results.columns, sharing.alias("sharing"))
+            .filter(F.col("sharing").isNotNull()))
+
+
 def twin_discordant(results: DataFrame, a: str, b: str) -> DataFrame:
     """Rows of each twin's result whose key is missing from the other's result for that model."""
-    ra = results.filter(F.col("sample_id") == a)
-    rb = results.filter(F.col("sample_id") == b)
-    ka = ra.select("model", "variant_key").distinct()
-    kb = rb.select("model", "variant_key").distinct()
-    only_a = ra.join(kb, ["model", "variant_key"], "left_anti")
-    only_b = rb.join(ka, ["model", "variant_key"], "left_anti")
-    return only_a.unionByName(only_b)
+    out = twin_sharing(results, a, b)
+    return out.filter(F.col("sharing") == "discordant").drop("sharing")
 
 
 def twin_concordant(results: DataFrame, samples: Sequence[str], proband: str,
                     sibling: str) -> DataFrame:
     """Proband rows whose key is in the sibling's result for the same model, with the sibling's call."""
-    rp = results.filter(F.col("sample_id") == proband)
-    ks = results.filter(F.col("sample_id") == sibling).select("model", "variant_key").distinct()
-    both = rp.join(ks, ["model", "variant_key"], "left_semi")
+    out = twin_sharing(results, proband, sibling)
+    both = out.filter(F.col("sharing") == "concordant").drop("sharing")
     return both.withColumn("sibling_call", F.get(F.col("calls"), sample_index(samples, sibling)))

@@ -129,10 +129,7 @@ def twin_report(df: DataFrame, samples: Sequence[str], twins: Sequence[str], mot
     """
     a, b = twins
     results = sparse.twin_results(df, samples, twins, mother, father)
-    disc = sparse.twin_discordant(results, a, b).withColumn("sharing", F.lit("discordant"))
-    conc = (sparse.twin_concordant(results, samples, a, b).drop("sibling_call")
-            .withColumn("sharing", F.lit("concordant")))
-    both = disc.unionByName(conc)
+    both = sparse.twin_sharing(results, a, b)
     tiers = F.filter(F.array(F.lit(ALL), F.when(best_condition(profile), F.lit(BEST))),
                      lambda x: x.isNotNull())
     return both.withColumn("tier", F.explode(tiers))
