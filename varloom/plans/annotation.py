@@ -132,11 +132,13 @@ def annotate_identities(ids: DataFrame, hits: DataFrame, clinvar: DataFrame, reg
            .join(cv, IDENTITY, "left"))
     text_cols = {**{c: "," for c in protocol.tracks}, protocol.panel_column: ";",
                  **{c: "," for c in protocol.score_columns}}
-    for column, sep in text_cols.items():
-        out = out.withColumn(column, _joined_text(column, sep))
-    fill = {c: MISSING for c in ("func", "gene", "gene_detail", "exonic_func", "aa_change",
-                                 "clnalleleid", "clndn", "clndisdb", "clnrevstat", "clnsig")}
-    return out.fillna(fill)
+    filled = ("func", "gene", "gene_detail", "exonic_func", "aa_change",
+              "clnalleleid", "clndn", "clndisdb", "clnrevstat", "clnsig")
+    # One projection: list columns joined as text, missing labels as '.'.
+    return out.select(*[
+        _joined_text(c, text_cols[c]).alias(c) if c in text_cols
+        else F.coalesce(F.col(c), F.lit(MISSING)).alias(c) if c in filled
+        else F.col(c) for c in out.columns])
 
 
 def annotate_vcf(records: DataFrame, samples: Sequence[str], hits: DataFrame,
