@@ -2,9 +2,10 @@
 
 New VCF record files arriving in a folder are parsed in micro-batches and
 appended to a record table; lines whose call count differs from the header's
-sample count go to a quarantine table. Each micro-batch writes its own folder
-(``batch=<id>``) and replaces it if the batch is replayed, so together with
-the query's checkpoint a restart neither loses nor repeats records.
+sample count go to a quarantine table. Both tables are written by Spark's
+Parquet file sink, whose commit log (``_spark_metadata``) together with each
+query's checkpoint makes the output exactly once: a restart or a replayed
+batch neither loses nor repeats records, and nothing is overwritten.
 
 The table of distinct records is an aggregate over the appended records: a
 record is identified by all of its fields (chromosome without ``chr``,
@@ -34,37 +35,44 @@ def normalized_records(records: DataFrame, n_samples: int) -> DataFrame:
         "calls", F.coalesce(F.size("calls") == n_samples, F.lit(False)).alias("_valid"))
 
 
-def _batch_writer(records_dir: str, quarantine_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"batch={batch_id}"
-        valid = batch.filter("_valid").drop("_valid")
-        # Repeated lines inside one batch collapse before they are stored.
-        kept = valid.groupBy(*RECORD_FIELDS).agg(F.min("line_no").alias("line_no"))
-        kept.write.mode("overwrite").parquet(os.path.join(records_dir, target))
-        (batch.filter(~F.col("_valid")).drop("_valid")
-         .write.mode("overwrite").parquet(os.path.join(quarantine_dir, target)))
-    return write
+class IngestRun:
+    """The streaming queries of one ingest run: valid records and quarantine."""
+
+    def __init__(self, queries: Sequence[StreamingQuery]):
+        self.queries = list(queries)
+
+    def awaitTermination(self) -> None:
+        for q in self.queries:
+            q.awaitTermination()
+
+    def stop(self) -> None:
+        for q in self.queries:
+            q.stop()
 
 
 def start_ingest(spark: SparkSession, source: str, schema, samples: Sequence[str], out_dir: str,
                  checkpoint: str, max_files_per_trigger: int = 1,
-                 available_now: bool = True, file_pattern: str | None = None) -> StreamingQuery:
-    """Start the ingest stream from Parquet record files in the folder ``source``.
+                 available_now: bool = True, file_pattern: str | None = None) -> IngestRun:
+    """Start the ingest streams from Parquet record files in the folder ``source``.
 
     ``file_pattern`` restricts the files taken from the folder (a glob on the
     file name). ``out_dir`` receives ``records/`` and ``quarantine/``;
-    ``checkpoint`` holds the stream's offsets and must be on shared storage.
+    ``checkpoint`` holds each stream's offsets (in ``records/`` and
+    ``quarantine/`` below it) and must be on shared storage.
     """
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
-    stream = reader.parquet(source)
-    parsed = normalized_records(stream, len(samples))
-    writer = (parsed.writeStream.foreachBatch(
-        _batch_writer(os.path.join(out_dir, "records"), os.path.join(out_dir, "quarantine")))
-        .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    parsed = normalized_records(reader.parquet(source), len(samples))
+    outputs = {"records": parsed.filter("_valid"), "quarantine": parsed.filter(~F.col("_valid"))}
+    queries = []
+    for name, rows in outputs.items():
+        writer = (rows.drop("_valid").writeStream.format("parquet").outputMode("append")
+                  .option("path", os.path.join(out_dir, name))
+                  .option("checkpointLocation", os.path.join(checkpoint, name)))
+        writer = writer.trigger(availableNow=True) if available_now else writer
+        queries.append(writer.start())
+    return IngestRun(queries)
 
 
 def distinct_records(spark: SparkSession, out_dir: str) -> DataFrame:
