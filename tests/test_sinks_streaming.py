@@ -112,3 +112,22 @@ def test_write_vcf_text_parts_concatenate_in_order(spark, scratch):
         with open(p.removeprefix("file:")) as f:
             text += f.read().splitlines()
     assert text == [f"line {i}" for i in range(1, n + 1)]
+
+
+def test_per_sample_writer_splits_a_hot_sample(spark, scratch):
+    # Made-up long table: one sample holds most rows.
+    rows = [("HOT", i, "0/1") for i in range(3000)] + [("S2", i, "1/1") for i in range(20)]
+    df = spark.createDataFrame(rows, "sample_id string, row_no long, call string")
+    path = os.path.join(scratch, "hot")
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        sinks.write_per_sample(df, path)
+    finally:
+        spark.conf.set(key, before)
+    hot_files = [f for f in os.listdir(os.path.join(path, "sample_id=HOT")) if f.endswith(".parquet")]
+    assert len(hot_files) > 1
+    back = spark.read.parquet(path)
+    assert back.count() == len(rows)
+    assert back.filter("sample_id = 'HOT'").select("row_no").distinct().count() == 3000

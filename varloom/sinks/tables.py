@@ -67,9 +67,16 @@ def read_written_report(spark: SparkSession, path: str, schema: str, fmt: str =
 
 
 def write_per_sample(long_df: DataFrame, path: str, sample_col: str = "sample_id",
-                     fmt: str = "parquet") -> None:
-    """One folder per sample (``sample_id=<id>``); rows clustered by sample first."""
-    clustered = long_df.repartition(sample_col)
+                     fmt: str = "parquet", order_cols: Sequence[str] = ("row_no",)) -> None:
+    """One folder per sample (``sample_id=<id>``), rows in ``order_cols`` order within it.
+
+    Range partitioning on the sample and then ``order_cols`` keeps each task
+    on one or a few samples (few files per folder) but splits a sample that
+    holds a large share of the rows over several tasks, where hashing on the
+    sample alone would give it one task.
+    """
+    order = [c for c in order_cols if c in long_df.columns]
+    clustered = long_df.repartitionByRange(sample_col, *order).sortWithinPartitions(sample_col, *order)
     write_report(clustered, path, fmt=fmt, partition_by=[sample_col])
 
 
