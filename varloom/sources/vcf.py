@@ -72,8 +72,10 @@ def parse_records(records: DataFrame, samples: Sequence[str]) -> tuple[DataFrame
 def records_from_text(lines: DataFrame, line_col: str = "value") -> DataFrame:
     """VCF data lines (``#`` lines dropped) split into the fixed fields and raw calls.
 
-    ``line_no`` is taken at the scan from the file name and row position so
-    that file order survives later shuffles.
+    ``line_no`` is taken at the scan from the input partition and the row's
+    position in it (``monotonically_increasing_id``), so it follows file order
+    and survives later shuffles; the scan's partitioning is fixed by the
+    files, so a retried task gives the same numbers.
     """
     data = lines.filter(~F.col(line_col).startswith("#"))
     fields = F.split(F.regexp_replace(F.col(line_col), r"\r$", ""), "\t", -1)
@@ -97,8 +99,11 @@ def read_vcf(spark: SparkSession, path: str, min_partitions: int | None = None
              ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Load plain or gzipped VCF text; returns ``(sites, quarantine, samples)``.
 
-    Only the ``#CHROM`` line reaches the driver. Gzip is not splittable, so the
-    data lines are repartitioned after the scan when ``min_partitions`` is set.
+    Only the ``#CHROM`` line reaches the driver. ``path`` may be a folder or a
+    glob of several files with the same header (a cohort split by chromosome
+    or region). Gzip is not splittable, so each gzipped file is read by one
+    task: give a large cohort as many files, and set ``min_partitions`` to
+    spread the parsing after the scan.
     """
     lines = spark.read.text(path)
     header = lines.filter(F.col("value").startswith("#CHROM")).limit(1).collect()
