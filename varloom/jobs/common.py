@@ -40,3 +40,10 @@ def report_and_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, l
 
 def report_rows(df: DataFrame, *extra: str) -> DataFrame:
     return df.select(*REPORT_ROW_COLS, *extra)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can read."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from varloom.jobs.common import table
+from varloom.jobs.common import is_directory, table
 from varloom.sinks.tables import fresh_path
 from varloom.sources.samples import header_samples
 from varloom.streaming import ingest
@@ -23,9 +23,16 @@ def incremental_vcf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = table(spark, data_dir, "vcf_records").schema
     out_dir = fresh_path(spark, "vcf_ingest")
     checkpoint = os.path.join(out_dir, "_checkpoint")
+    # A table stored as a folder of part files streams from that folder; a
+    # table stored as one file streams from its folder, restricted to its name.
+    table_path = os.path.join(data_dir, "vcf_records.parquet")
+    if is_directory(spark, table_path):
+        source, pattern = table_path, None
+    else:
+        source, pattern = data_dir, "vcf_records*.parquet"
     for _ in range(2):
-        query = ingest.start_ingest(spark, data_dir, schema, samples, out_dir, checkpoint,
-                                    file_pattern="vcf_records*.parquet")
+        query = ingest.start_ingest(spark, source, schema, samples, out_dir, checkpoint,
+                                    file_pattern=pattern)
         query.awaitTermination()
     return ingest.distinct_records(spark, out_dir)
 
