@@ -19,6 +19,7 @@ from varloom.functions.genotypes import (call_state, state_is_absent, state_is_c
                                          state_is_het, state_is_hom)
 from varloom.operators.filters import chrom_condition
 from varloom.operators.inheritance import DE_NOVO, MATERNAL, PATERNAL, valid_gene
+from varloom.session import reliable_checkpoint
 from varloom.sources.samples import sample_index
 
 DE_NOVO_MODEL, X_LINKED_MODEL, RECESSIVE_MODEL, COMPOUND_HET_MODEL = (
@@ -161,9 +162,11 @@ def twin_sharing(results: DataFrame, a: str, b: str) -> DataFrame:
 
     A row is discordant when the other twin's result for the same model lacks
     its key, and concordant (reported for ``a`` only) when it holds it. The
-    results are read twice (the key presence and the rows), not once per twin
-    and per label.
+    results (model rows only, far fewer than the report) are stored once and
+    read twice, for the key presence and for the rows, so the report is not
+    scanned and parsed again for each.
     """
+    results = reliable_checkpoint(results)
     x = results.join(twin_key_presence(results, a, b), ["model", "variant_key"], "inner")
     is_a, is_b = F.col("sample_id") == a, F.col("sample_id") == b
     sharing = (F.when((is_a & ~F.col("_in_b")) | (is_b & ~F.col("_in_a")), F.lit("discordant"))
