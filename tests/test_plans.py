@@ -35,3 +35,46 @@ def test_scan_prunes_columns(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "calls" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "PushedFilters" in plan
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = dict(values)
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _Context:
+    def __init__(self, master, checkpoint_dir=None):
+        self.master = master
+        self.dir = checkpoint_dir
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _Session:
+    """A stand-in for a session, made up for the test: only conf and context."""
+
+    def __init__(self, master, conf=(), checkpoint_dir=None):
+        self.conf = _Conf(conf)
+        self.sparkContext = _Context(master, checkpoint_dir)
+
+
+def test_checkpoint_folder_rules():
+    from varloom.session import ensure_checkpoint_dir
+    shared = _Session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/ckpt"})
+    assert ensure_checkpoint_dir(shared) == "hdfs:///shared/ckpt"
+    assert shared.sparkContext.getCheckpointDir() == "hdfs:///shared/ckpt"
+    with pytest.raises(ValueError):
+        ensure_checkpoint_dir(_Session("yarn"))
+    local = _Session("local[4]")
+    made = ensure_checkpoint_dir(local)
+    assert made and local.conf.get("spark.checkpoint.dir") == made
