@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from varloom.session import hadoop_path
 from varloom.sources.samples import header_samples
 
 REPORT_ROW_COLS = ["row_no", "chrom", "start", "end", "ref", "obs", "gene"]
@@ -44,6 +45,5 @@ def report_rows(df: DataFrame, *extra: str) -> DataFrame:
 
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on any file system Spark can read."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jvm_path = hadoop_path(spark, path)
     return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from varloom.session import ensure_checkpoint_dir
+from varloom.session import ensure_checkpoint_dir, hadoop_path
 
 log = logging.getLogger(__name__)
 
@@ -100,8 +100,7 @@ def write_vcf_text(lines: DataFrame, path: str, order_col: str = "seq") -> None:
 
 def read_vcf_parts(spark: SparkSession, path: str) -> list[str]:
     """The part files of a folder written by :func:`write_vcf_text`, in file order."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jvm_path = hadoop_path(spark, path)
     names = [st.getPath().toString() for st in fs.listStatus(jvm_path)]
     return sorted(n for n in names if os.path.basename(n).startswith("part-"))
 
