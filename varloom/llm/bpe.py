@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,31 +46,35 @@ class FragmentEncoder:
     """Encodes texts fragment by fragment; for tokenizers that drop white space between words."""
 
     def __init__(self, tokenizer_json: str):
+        # Spark runs a task for every core, so the tokenizer needs no threads of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         cuts = cutting_spaces(tokenizer_json)
-        self.even = bytes.maketrans(cuts, b" " * len(cuts))
-        self.known: dict[bytes, tuple[int, str, str]] = {}
+        if cuts != ASCII_SPACE:
+            raise ValueError("the vocabulary joins white space to other characters")
+        self.known: dict[bytes, tuple[str, str]] = {}
 
     def _learn(self, fragments: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [f for f in fragments if f not in self.known]
-        for fragment, code in zip(new, self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)):
-            ids = code.ids
-            self.known[fragment] = (len(ids), " ".join(map(str, ids)),
-                                    self.tokenizer.decode(ids, skip_special_tokens=False) if ids else "")
+        new = list(fragments.difference(self.known))
+        codes = self.tokenizer.encode_batch_fast([fragment.decode() for fragment in new], add_special_tokens=False)
+        ids = [code.ids for code in codes]
+        self.known.update(zip(new, zip((" ".join(map(str, numbers)) for numbers in ids),
+                                       self.tokenizer.decode_batch(ids, skip_special_tokens=False))))
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: number of tokens, ids joined by spaces, and the decoded text."""
+        cut = [text.encode().split() for text in texts]
+        self._learn(set(chain.from_iterable(cut)))
         coded = []
-        for text in texts:
-            fragments = text.encode().translate(self.even).split(b" ")
-            self._learn(set(fragments))
-            parts = [part for part in map(self.known.__getitem__, fragments) if part[0]]
-            counts, ids, decoded = zip(*parts) if parts else ((), (), ())
-            coded.append((sum(counts), " ".join(ids), " ".join(decoded)))
+        for fragments in cut:
+            ids, decoded = zip(*map(self.known.__getitem__, fragments)) if fragments else ((), ())
+            # A fragment of characters that the tokenizer drops has no ids.
+            joined = " ".join(filter(None, ids))
+            coded.append((joined.count(" ") + 1 if joined else 0, joined, " ".join(filter(None, decoded))))
         return coded
 
 

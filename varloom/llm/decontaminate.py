@@ -81,7 +81,7 @@ class Benchmark:
                 for flip in _NEAR_BLOCK:
                     self.index[len(words)][block, value ^ flip].append(at)
         self.vocabulary = frozenset(vocabulary)
-        self.shingles = np.array(sorted(shingles), np.uint64)
+        self.shingles = frozenset(shingles)
 
     def _within(self, size: int, fingerprint: int) -> list[int]:
         """The items of ``size`` words within the radius of a fingerprint."""
@@ -102,17 +102,17 @@ class Benchmark:
         # Shingles are hashed only where all words occur in the benchmark.
         starts = np.flatnonzero(sums[SHINGLE_WORDS:] - sums[:-SHINGLE_WORDS] == SHINGLE_WORDS)
         if len(starts):
-            hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i:i + SHINGLE_WORDS])) for i in starts.tolist()], np.uint64)
-            found = starts[np.isin(hashes, self.shingles)]
-            if len(found):
-                self._long(words, found, best)
+            found = [i for i in starts.tolist()
+                     if xxhash.xxh64_intdigest(" ".join(words[i:i + SHINGLE_WORDS])) in self.shingles]
+            if found:
+                self._long(words, np.array(found), best)
         return [(self.ids[item], start, score) for item, (score, start) in sorted(best.items())]
 
     def _short(self, words, sizes, best):
         for size in sizes:
             for start in range(len(words) - size + 1):
                 hashes = shingle_hashes(words[start:start + size])
-                if hashes[0] in self.shingles:
+                if int(hashes[0]) in self.shingles:
                     for item in self._within(size, int(_packed(_bits(hashes))[0])):
                         if self.counts[item] == Counter(hashes.tolist()):
                             best.setdefault(item, (1.0, start))
