@@ -25,6 +25,8 @@ BEGINNINGS = (3, 4, 5, 6)
 SAMPLE_ROWS = 30_000
 MAX_FEATURES = 4096
 LEAST_DOCUMENTS = 4
+# A feature's document frequencies must differ by so many standard errors; among a million, chance rarely gives more.
+LEAST_ERRORS = 5.0
 INVARIANCE = 10.0
 COUNTED_AT_ONCE = 500_000
 
@@ -68,7 +70,7 @@ def choose_features(sample: DataFrame, most: int = MAX_FEATURES) -> list[str]:
         F.coalesce(F.sum(F.when(F.col("toxic") == 0, F.col("n"))), F.lit(0)).alias("b"))
     share = (F.col("a") + F.col("b") + 1) / (toxic + other + 2)
     gap = (F.col("a") / toxic - F.col("b") / other) / F.sqrt(share * (1 - share) * (1 / toxic + 1 / other))
-    best = both.where(F.col("a") + F.col("b") >= LEAST_DOCUMENTS).orderBy(F.abs(gap).desc(), "feature").limit(most)
+    best = both.where((F.col("a") + F.col("b") >= LEAST_DOCUMENTS) & (F.abs(gap) >= LEAST_ERRORS)).orderBy(F.abs(gap).desc(), "feature").limit(most)
     return [row["feature"] for row in best.select("feature").collect()]
 
 
