@@ -81,18 +81,21 @@ class LanguageModel:
 
     def __init__(self, langs: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
         self.langs, self.words, self.grams = langs, words, grams
+        self.unseen: dict[str, np.ndarray] = {}
 
     def backoff(self, word: str) -> np.ndarray:
         """Scores of an unseen word: the mean over its known n-grams of the greatest length that has any."""
         for size in range(LONGEST_NGRAM, 0, -1):
             known = [self.grams[g] for g in ngrams(word, size) if g in self.grams]
             if known:
-                return np.mean(known, axis=0)
+                return sum(known) / len(known)
         return np.zeros(len(self.langs), np.float32)
 
     def classify(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and its probability for each text; a text without a letter is undetermined at 0."""
-        found, unseen = [], {}
+        found, unseen = [], self.unseen
+        if len(unseen) > COUNTED_AT_ONCE:
+            unseen.clear()
         for text in texts:
             words = Counter(WORD.findall(text.lower())) if any(map(str.isalpha, text)) else None
             if not words or not self.langs:
