@@ -19,10 +19,10 @@ from varloom.llm.texts import documents, saved, text_function, text_rows
 WORD = re.compile(r"[^\W\d_]+")
 LONGEST_NGRAM = 4
 # Size of the model over all languages, which bounds what is sent to the executors.
-MAX_WORDS = 200_000
-MAX_NGRAMS = 200_000
+MAX_WORDS = 100_000
+MAX_NGRAMS = 100_000
 # Distinct entries a task counts before it passes them on.
-COUNTED_AT_ONCE = 300_000
+COUNTED_AT_ONCE = 150_000
 # Fit and confidence: a document's evidence counts as that of so many words at most.
 EVIDENCE_WORDS = 50
 UNDETERMINED = "und"
