@@ -88,10 +88,11 @@ CODING_CASES = [
     (("1", 1055, 1055, "A", "G"), "synonymous SNV", "GP:TP:exon1:c.A6G:p.S2S"),
     (("1", 1500, 1500, "T", "G"), "nonsynonymous SNV", "GP:TP:exon2:c.T52G:p.S18A"),
     (("1", 1060, 1060, "-", "AG"), "frameshift insertion", "GP:TP:exon1:c.11_12insAG:p.4fs"),
-    (("1", 1070, 1072, "TCA", "-"), "nonframeshift deletion", "GP:TP:exon1:c.21delTCA:p.7fs"),
+    (("1", 1070, 1072, "TCA", "-"), "nonframeshift deletion", "GP:TP:exon1:c.21_23del:p.7del"),
     # minus strand: genomic bases are the complement, read from 5950 down
     (("1", 5950, 5950, "T", "C"), "nonsynonymous SNV", "GM:TM:exon1:c.A1G:p.M1V"),
     (("1", 5948, 5948, "C", "T"), "nonsynonymous SNV", "GM:TM:exon1:c.G3A:p.M1I"),
+    (("1", 5948, 5948, "-", "AG"), "frameshift insertion", "GM:TM:exon1:c.2_3insCT:p.1fs"),
     (("1", 5100, 5100, "A", "G"), "nonsynonymous SNV", "GM:TM:exon2:c.T52C:p.S18P"),
 ]
 

@@ -141,7 +141,7 @@ ANNOTATE_REGION_SCORES_SQL = (
 COMBINE_HITS_SQL = (
     f"WITH {_ALLELES}, {_HITS}, {_LAST}, ids AS (SELECT DISTINCT chrom, start, \"end\", ref, alt FROM alleles) "
     "SELECT i.chrom, i.start, i.\"end\", i.ref, i.alt, "
-    + ", ".join(f"coalesce(max(l.value) FILTER (WHERE l.db = '{d}'), '') AS \"{d}\"" for d in HIT_DATABASES)
+    + ", ".join(f"CASE WHEN count(*) FILTER (WHERE l.db = '{d}') = 0 THEN '' ELSE max(l.value) FILTER (WHERE l.db = '{d}') END AS \"{d}\"" for d in HIT_DATABASES)
     + " FROM ids i LEFT JOIN last l ON l.chrom = i.chrom AND l.start = i.start AND l.\"end\" = i.\"end\" "
     "AND l.ref = i.ref AND l.obs = i.alt GROUP BY ALL")
 MERGE_ANNOTATION_TABLES_SQL = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,12 @@ from varloom.jobs.common import report_and_samples, report_rows, table
 from varloom.operators import cohort as coh
 from varloom.operators import ordering, reshape, sparse
 from varloom.operators import filters as flt
+from varloom.sinks.tables import fresh_path
 from varloom.sources import databases as dbs
 from varloom.sources.samples import header_samples, role_members
 
+log = logging.getLogger(__name__)
+
 
 def _records_and_samples(spark: SparkSession, data_dir: str):
     return table(spark, data_dir, "vcf_records"), header_samples(table(spark, data_dir, "vcf_header"))
@@ -231,7 +236,11 @@ def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def import_site_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    sites, _ = dbs.import_site_list(table(spark, data_dir, "site_lines"))
+    """Typed rows of a site list; short lines are written beside them, with their field counts."""
+    sites, short = dbs.import_site_list(table(spark, data_dir, "site_lines"))
+    path = fresh_path(spark, "short_site_lines")
+    short.write.parquet(path)
+    log.info("short site lines written to %s", path)
     return sites
 
 

@@ -64,7 +64,8 @@ def write_per_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     long = reshape.split_by_sample(df, samples, extra=("chrom", "start", "end", "ref", "obs", "gene"))
     path = sinks.fresh_path(spark, "per_sample")
     sinks.write_per_sample(long, path)
-    back = spark.read.parquet(path)
+    # The schema is given, or ids made of digits would come back as numbers.
+    back = spark.read.schema(long.schema).parquet(path)
     return back.select("sample_id", "row_no", "chrom", "start", "end", "ref", "obs", "gene", "call")
 
 
@@ -88,7 +89,7 @@ def sample_vcf_lines(header: DataFrame, records: DataFrame, samples, sample: str
 
 
 def export_sample_vcf(spark: SparkSession, data_dir: str, sample: str = "F01-1") -> DataFrame:
-    """One sample's VCF written as one text file; returns its numbered lines."""
+    """One sample's VCF written as ordered text parts; returns its numbered lines."""
     header = table(spark, data_dir, "vcf_header")
     samples = header_samples(header)
     lines = sample_vcf_lines(header, table(spark, data_dir, "vcf_records"), samples, sample)
@@ -116,9 +117,9 @@ def publish_annotation_db(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current clinical database laid out by chromosome and position, with bin summary."""
     current = dbs.latest_release(dbs.build_clinvar_db(table(spark, data_dir, "clinvar_records")))
     path = sinks.fresh_path(spark, "clinvar_published")
-    table_path, _ = sinks.publish_annotation_db(
-        current.select("chrom", "start", "end", "ref", "alt", "release", "clnsig"), path)
-    return spark.read.parquet(table_path).select("chrom", "start", "end", "ref", "alt", "release",
+    database = current.select("chrom", "start", "end", "ref", "alt", "release", "clnsig")
+    table_path, _ = sinks.publish_annotation_db(database, path)
+    return spark.read.schema(database.schema).parquet(table_path).select("chrom", "start", "end", "ref", "alt", "release",
                                                  "clnsig")
 
 

@@ -95,16 +95,18 @@ def combine_hits(variants: DataFrame, hits: DataFrame, dbs: Sequence[str],
 
     Hits are reduced to the last line per database and identity, pivoted over
     the known database names (no extra pass to find them), and left-joined to
-    the distinct identities. An unmatched database gives ``missing``.
+    the distinct identities. An unmatched database gives ``missing``;
+    a matching line without a value gives null.
     """
     dbs = sorted(dbs)
     ids = variants.select(*on)
     ids = ids if distinct_input else ids.distinct()
     last = dedupe_hits(hits.filter(F.col("db").isin(dbs)))
     last = last.withColumnRenamed("obs", "alt") if "alt" in on else last
-    wide = last.groupBy(*on).pivot("db", dbs).agg(F.first("value"))
+    wide = last.groupBy(*on).pivot("db", dbs).agg(F.first(F.struct("value")))
     joined = ids.join(wide, list(on), "left")
-    return joined.select(*on, *[F.coalesce(F.col(f"`{d}`"), F.lit(missing)).alias(d) for d in dbs])
+    return joined.select(*on, *[
+        F.when(F.col(f"`{d}`").isNull(), F.lit(missing)).otherwise(F.col(f"`{d}`")["value"]).alias(d) for d in dbs])
 
 
 def identity_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -46,9 +46,6 @@ EFFECT_ORDER = ("frameshift insertion", "frameshift deletion", "frameshift subst
                 "nonframeshift substitution", "nonsynonymous SNV", "synonymous SNV", "unknown")
 
 GAP_BIN = 1_000_000
-# End used for the open interval after the last transcript of a chromosome
-# (longer than any assembled contig).
-CONTIG_END = 300_000_000
 
 
 def codon_table() -> dict[str, str]:
@@ -115,7 +112,7 @@ def transcript_hits(loci: DataFrame, transcripts: DataFrame, splice_distance: in
 
 
 def transcript_gaps(transcripts: DataFrame) -> DataFrame:
-    """Intervals between transcripts with the nearest gene on each side.
+    """Intervals before and between transcripts with the nearest gene on each side.
 
     Built with windows over the transcript table alone (bounded by the
     genome's annotation, not by the variant data).
@@ -129,9 +126,9 @@ def transcript_gaps(transcripts: DataFrame) -> DataFrame:
         F.row_number().over(w).alias("_i"))
     inner = running.select(
         "chrom", (F.col("_left.end") + 1).alias("start"),
-        F.coalesce(F.col("_next_start") - 1, F.lit(CONTIG_END)).alias("end"),
+        (F.col("_next_start") - 1).alias("end"),
         F.col("_left.gene").alias("left_gene"), F.col("_left.end").alias("left_end"),
-        F.coalesce(F.col("_next_gene"), F.lit(NO_GENE)).alias("right_gene"),
+        F.col("_next_gene").alias("right_gene"),
         F.col("_next_start").alias("right_start"))
     first = running.filter(F.col("_i") == 1).select(
         "chrom", F.lit(1).cast("long").alias("start"), (F.col("start") - 1).alias("end"),
@@ -141,6 +138,11 @@ def transcript_gaps(transcripts: DataFrame) -> DataFrame:
     return gaps.filter(F.col("start") <= F.col("end"))
 
 
+def last_genes(transcripts: DataFrame) -> DataFrame:
+    """The gene that ends last on each chromosome: the only neighbour of whatever lies beyond it."""
+    return (prepare_transcripts(transcripts).groupBy("chrom").agg(F.max(F.struct("end", "gene")).alias("_last")))
+
+
 def annotate_gene_context(alleles: DataFrame, transcripts: DataFrame, splice_distance: int = 2,
                           flank: int = 1000, bin_size: int = 10_000) -> DataFrame:
     """Adds ``func``, ``gene`` and ``gene_detail`` to each allele.
@@ -175,10 +177,16 @@ def gene_context_by_locus(loci: DataFrame, transcripts: DataFrame, splice_distan
     near = gp.groupBy("chrom", "start", "end").agg(F.first(F.struct(
         F.concat_ws(";", "r_left_gene", "r_right_gene").alias("gene"),
         F.concat(F.lit("dist="), left_d, F.lit(";dist="), right_d).alias("gene_detail"))).alias("_n"))
+    beyond = s > F.col("_last.end")
+    # One row per chromosome.
     intergenic = (inter_loci.join(near, ["chrom", "start", "end"], "left")
+                  .join(F.broadcast(last_genes(transcripts)), "chrom", "left")
                   .select("chrom", "start", "end", F.lit(INTERGENIC).alias("func"),
-                          F.coalesce("_n.gene", F.lit(f"{NO_GENE};{NO_GENE}")).alias("gene"),
-                          F.coalesce("_n.gene_detail", F.lit(f"dist={NO_GENE};dist={NO_GENE}")).alias("gene_detail")))
+                          F.coalesce("_n.gene", F.when(beyond, F.concat("_last.gene", F.lit(f";{NO_GENE}"))),
+                                     F.lit(f"{NO_GENE};{NO_GENE}")).alias("gene"),
+                          F.coalesce("_n.gene_detail",
+                                     F.when(beyond, F.concat(F.lit("dist="), s - F.col("_last.end"), F.lit(f";dist={NO_GENE}"))),
+                                     F.lit(f"dist={NO_GENE};dist={NO_GENE}")).alias("gene_detail")))
     return genic.unionByName(intergenic)
 
 
@@ -231,13 +239,19 @@ def coding_changes(alleles: DataFrame, transcripts: DataFrame, bin_size: int = 1
               .when(snv & (aa_ref == "*") & (aa_alt != "*"), F.lit("stoploss"))
               .when(snv, F.lit("nonsynonymous SNV"))
               .otherwise(indel_effect))
+    # An inserted allele follows its base on the plus strand and precedes it on the minus strand.
+    first = F.when(ins & ~plus, off - 1).otherwise(off)
+    span = F.concat_ws("_", off.cast("string"),
+                       F.when(F.length("ref") > 1, (off + F.length("ref") - 1).cast("string")))
     cdna = (F.when(snv, F.concat(F.lit("c."), ref_c, off.cast("string"), alt_c))
-            .when(ins, F.concat(F.lit("c."), off.cast("string"), F.lit("_"), (off + 1).cast("string"),
+            .when(ins, F.concat(F.lit("c."), first.cast("string"), F.lit("_"), (first + 1).cast("string"),
                                 F.lit("ins"), alt_c))
-            .when(dele, F.concat(F.lit("c."), off.cast("string"), F.lit("del"), ref_c))
-            .otherwise(F.concat(F.lit("c."), off.cast("string"), F.lit("delins"), alt_c)))
+            .when(dele, F.concat(F.lit("c."), span, F.lit("del")))
+            .otherwise(F.concat(F.lit("c."), span, F.lit("delins"), alt_c)))
     protein = F.when(snv, F.concat(F.lit("p."), aa_ref, codon_no.cast("string"), aa_alt)).otherwise(
-        F.concat(F.lit("p."), codon_no.cast("string"), F.lit("fs")))
+        F.concat(F.lit("p."), (F.floor((first - 1) / 3) + 1).cast("string"),
+                 F.when(frameshift_len % 3 != 0, F.lit("fs")).when(ins, F.lit("ins"))
+                 .when(dele, F.lit("del")).otherwise(F.lit("delins"))))
     change = F.concat_ws(":", F.col("r_gene"), F.col("r_transcript_id"),
                          F.concat(F.lit("exon"), exon_no.cast("string")), cdna, protein)
     return p.select("chrom", "start", "end", "ref", "alt", F.col("r_transcript_id").alias("transcript_id"),

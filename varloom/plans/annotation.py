@@ -28,7 +28,6 @@ from varloom.sources import databases as dbs
 # Report column of each hit database, for the databases whose name is not a valid column.
 HIT_COLUMN_NAMES = {"1000g2015aug_all": "g1000_2015aug_all"}
 MISSING = "."
-MAX_ALTS = 1000
 
 
 @dataclass(frozen=True)
@@ -65,12 +64,12 @@ def allele_rows(records: DataFrame, n_samples: int) -> DataFrame:
     x = x.filter(~is_skippable_alt("_a"))
     n = normalized_allele(F.col("pos"), F.col("ref"), F.col("_a"))
     alt_index = (F.col("_i") + 1).cast("int")
-    row_no = F.when(alt_index < MAX_ALTS, F.col("line_no") * MAX_ALTS + alt_index).otherwise(
-        F.raise_error(F.lit("more alternate alleles on one line than the row number allows")))
+    # Names the row by line and allele, however many alleles a line has.
+    row_no = F.concat_ws(":", F.col("line_no").cast("string"), alt_index.cast("string"))
     n_called = F.size("_called")
     copies = n_called - F.size(F.array_remove("_called", alt_index.cast("string")))
     return x.select(
-        row_no.cast("long").alias("row_no"), "line_no", alt_index.alias("alt_index"),
+        row_no.alias("row_no"), "line_no", alt_index.alias("alt_index"),
         canonical_chrom("chrom").alias("chrom"), n["start"].alias("start"), n["end"].alias("end"),
         n["ref"].alias("ref"), n["alt"].alias("alt"),
         F.when(n_called > 0, copies / n_called).alias("allele_fraction"),
@@ -116,7 +115,7 @@ def annotate_identities(ids: DataFrame, hits: DataFrame, clinvar: DataFrame, reg
     coding = genes.coding_effect_by_identity(ids, transcripts, distinct_input=True)
     combined = ann.combine_hits(ids, hits, protocol.hit_databases, missing=MISSING,
                                 distinct_input=True)
-    combined = combined.select(*IDENTITY, *[F.col(f"`{d}`").alias(HIT_COLUMN_NAMES.get(d, d))
+    combined = combined.select(*IDENTITY, *[F.coalesce(F.col(f"`{d}`"), F.lit(MISSING)).alias(HIT_COLUMN_NAMES.get(d, d))
                                             for d in sorted(protocol.hit_databases)])
     cv = broadcast_if_small(
         clinvar.select(*IDENTITY, "clnalleleid", "clndn", "clndisdb", "clnrevstat", "clnsig"))

@@ -155,6 +155,6 @@ def publish_annotation_db(db: DataFrame, path: str, bin_size: int = 1000,
     (ranged.sortWithinPartitions("chrom", "start", "end", "ref", "alt")
      .write.partitionBy("chrom").parquet(table_path))
     spark = db.sparkSession
-    summarize_bins(spark.read.parquet(table_path), bin_size).write.parquet(bins_path)
+    summarize_bins(spark.read.schema(db.schema).parquet(table_path), bin_size).write.parquet(bins_path)
     log.info("published %s with bin summary %s", table_path, bins_path)
     return table_path, bins_path

@@ -10,17 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-def _first_lines(spark: SparkSession, path: str, n: int = 2) -> list[str]:
-    """The first ``n`` lines of the first file (by name) under ``path``: header and first row."""
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("f"))
-    first_file = lines.select(F.min("f")).collect()[0][0]
-    return [r[0] for r in spark.read.text(first_file).limit(n).collect()]
-
-
-def annotation_csv_schema(header: str, first_row: str) -> StructType:
-    """Header names, widened to the first data row with ``other_<n>`` names."""
+def annotation_csv_schema(header: str, width: int) -> StructType:
+    """Header names, widened to ``width`` fields with ``other_<n>`` names."""
     names = next(csv.reader(io.StringIO(header)))
-    width = len(next(csv.reader(io.StringIO(first_row))))
     seen: dict[str, int] = {}
     fields = []
     for name in names + [f"other_{i}" for i in range(1, max(0, width - len(names)) + 1)]:
@@ -39,10 +31,19 @@ def read_annotation_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Data rows may be wider than the header (the annotator appends the input
     line's fields after the last named column), so the schema is as wide as
-    the first data row; dots in names such as ``Func.refGene`` become ``_``.
-    Only the header and first row are read on the driver.
+    the widest row of any file; dots in names such as ``Func.refGene`` become
+    ``_``. The header is the first line of the first file by name; lines equal
+    to it are dropped wherever they stand.
     """
-    header, first = _first_lines(spark, path)
-    schema = annotation_csv_schema(header, first)
-    return spark.read.csv(path, schema=schema, header=True, quote='"', escape='"',
-                          mode="PERMISSIVE", enforceSchema=True)
+    lines = spark.read.text(path)
+    header = spark.read.text(min(lines.inputFiles())).first()[0]
+    data = lines.where(F.col("value") != header)
+    unquoted = F.regexp_replace("value", '"[^"]*"', "")
+    width = data.agg(F.max(F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1)).first()[0]
+    schema = annotation_csv_schema(header, width or 0)
+    row = F.from_csv("value", _ddl(schema), {"quote": '"', "escape": '"'})
+    return data.select(row.alias("row")).select("row.*")
+
+
+def _ddl(schema: StructType) -> str:
+    return ", ".join(f"`{field.name}` STRING" for field in schema.fields)

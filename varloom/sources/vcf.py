@@ -106,9 +106,11 @@ def read_vcf(spark: SparkSession, path: str, min_partitions: int | None = None
     spread the parsing after the scan.
     """
     lines = spark.read.text(path)
-    header = lines.filter(F.col("value").startswith("#CHROM")).limit(1).collect()
+    header = lines.filter(F.col("value").startswith("#CHROM")).distinct().limit(2).collect()
     if not header:
         raise ValueError(f"no #CHROM header line in {path}")
+    if len(header) > 1:
+        raise ValueError(f"the files of {path} list different samples, or the same in another order")
     samples = samples_from_chrom_line(header[0][0])
     records = records_from_text(lines)
     if min_partitions:

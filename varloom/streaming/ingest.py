@@ -51,7 +51,7 @@ class IngestRun:
 
 
 def start_ingest(spark: SparkSession, source: str, schema, samples: Sequence[str], out_dir: str,
-                 checkpoint: str, max_files_per_trigger: int = 1,
+                 checkpoint: str, max_files_per_trigger: int | None = None,
                  available_now: bool = True, file_pattern: str | None = None) -> IngestRun:
     """Start the ingest streams from Parquet record files in the folder ``source``.
 
@@ -60,7 +60,9 @@ def start_ingest(spark: SparkSession, source: str, schema, samples: Sequence[str
     ``checkpoint`` holds each stream's offsets (in ``records/`` and
     ``quarantine/`` below it) and must be on shared storage.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     parsed = normalized_records(reader.parquet(source), len(samples))
