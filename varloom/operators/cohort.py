@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from varloom.plans.sizing import broadcast_if_small
 from varloom.functions.alleles import IDENTITY, variant_key
 from varloom.functions.genotypes import (call_state, genotype_alleles, row_genotype_alleles,
                                          state_is_absent, state_is_carrier, state_is_het)
@@ -108,24 +109,18 @@ def all_trios_de_novo(df: DataFrame, samples: Sequence[str],
                       trios: Sequence[tuple[str, str, str]]) -> DataFrame:
     """De novo rows for every ``(child, mother, father)`` trio.
 
-    Calls are exploded with their header position and only child-het calls
-    are kept in the same stage; the trio table (at most one row per sample,
-    so its size is bounded by the header) is broadcast and joined on the
-    child's position, and the parents' calls are read from the same row.
+    Each row is repeated per trio, not per sample, and the three calls are
+    read from it by their header positions; nothing is joined or shuffled.
     """
-    spark = SparkSession.getActiveSession()
     rows = [(c, sample_index(samples, c), sample_index(samples, m), sample_index(samples, f))
             for c, m, f in trios]
     if not rows:
         raise ValueError("no fully sequenced trio")
-    trio_df = spark.createDataFrame(rows, "sample_id string, ci int, mi int, fi int")
-    exploded = df.select("*", F.posexplode("calls").alias("_pos", "_call"))
-    het = exploded.filter(state_is_het(call_state(F.col("_call"), F.col("alt_index"))))
-    joined = het.join(F.broadcast(trio_df), het["_pos"] == trio_df["ci"], "inner")
-    ms = call_state(F.get(F.col("calls"), F.col("mi")), F.col("alt_index"))
-    fs = call_state(F.get(F.col("calls"), F.col("fi")), F.col("alt_index"))
-    return joined.filter(state_is_absent(ms) & state_is_absent(fs)).drop(
-        "_pos", "_call", "ci", "mi", "fi")
+    members = F.array(*(F.struct(F.lit(child).alias("sample_id"), F.lit(ci).alias("ci"), F.lit(mi).alias("mi"),
+                                 F.lit(fi).alias("fi")) for child, ci, mi, fi in rows))
+    each = df.select("*", F.inline(members))
+    cs, ms, fs = (call_state(F.get(F.col("calls"), F.col(i)), F.col("alt_index")) for i in ("ci", "mi", "fi"))
+    return each.filter(state_is_het(cs) & state_is_absent(ms) & state_is_absent(fs)).drop("ci", "mi", "fi")
 
 
 def clinvar_carrier_screen(alleles: DataFrame, samples: Sequence[str], clinvar: DataFrame
@@ -138,7 +133,7 @@ def clinvar_carrier_screen(alleles: DataFrame, samples: Sequence[str], clinvar:
     exploded only on matching lines.
     """
     patho = clinvar.filter(is_pathogenic("clnsig")).select(*IDENTITY, "clnsig")
-    hit = alleles.join(patho, IDENTITY, "inner")
+    hit = alleles.join(broadcast_if_small(patho), IDENTITY, "inner")
     ids = F.array(*[F.lit(s) for s in samples])
     long = hit.select(*IDENTITY, "clnsig", "alt_index", F.posexplode("calls").alias("_i", "_c"))
     carriers = long.filter(state_is_carrier(call_state(F.col("_c"), F.col("alt_index"))))
