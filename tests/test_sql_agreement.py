@@ -8,9 +8,9 @@ import duckdb
 import pandas as pd
 import pytest
 
-from varloom.jobs import annotation, cohort, inheritance, io, streaming
+from varloom.jobs import annotation, cohort, inheritance, io, screening, streaming
 
-MODULES = (inheritance, cohort, annotation, io, streaming)
+MODULES = (inheritance, cohort, annotation, io, screening, streaming)
 CASES = sorted((m.__name__.rsplit(".", 1)[-1], name[:-4].lower())
                for m in MODULES for name in dir(m) if name.endswith("_SQL") and not name.startswith("_"))
 

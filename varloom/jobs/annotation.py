@@ -12,7 +12,7 @@ from varloom.jobs import sql_fragments as q
 from varloom.jobs.common import table
 from varloom.operators import annotate as ann
 from varloom.operators.reshape import vcf_alleles
-from varloom.sinks.tables import fresh_path
+from varloom.sinks.tables import ClinvarStore, fresh_path
 from varloom.sources import databases as dbs
 
 log = logging.getLogger(__name__)
@@ -81,22 +81,19 @@ def merge_annotation_tables(spark: SparkSession, data_dir: str,
     return merged.select("row_no", db)
 
 
-def upsert_clinvar_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge every dated release into an empty database, then re-apply the newest one.
+def upsert_clinvar_releases(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Merge every dated release, oldest first, into the clinical database stored under ``path``.
 
-    The winner of each allele is a maximum over ``(release, line_no)``, so all
-    pending releases merge in one distributed aggregate, in any order, into
-    the stored table (a Parquet table in the session's checkpoint folder).
-    Merging the newest release again leaves the table unchanged, which is
-    what makes a rerun after a failure safe.
+    A new database is made where ``path`` holds none or is not given. The
+    loop runs over release dates, of which there are a few; the newest
+    release of each allele wins.
     """
-    from varloom.sinks.tables import ClinvarStore
     records = dbs.build_clinvar_db(table(spark, data_dir, "clinvar_records"))
-    store = ClinvarStore.fresh(spark, "clinvar_upsert")
-    store.merge(records)
-    newest = records.filter(F.col("release") == records.agg(F.max("release")).first()[0])
-    store.merge(newest)
-    return store.read().select(*IDENTITY, "release", "clnsig", "clnrevstat")
+    store = ClinvarStore(spark, path or fresh_path(spark, "clinvar"))
+    releases = sorted(row["release"] for row in records.select("release").distinct().collect())
+    for release in releases or [None]:
+        current = store.merge(records.filter(F.col("release") == release))
+    return current.select(*IDENTITY, "release", "clnsig", "clnrevstat")
 
 
 # ------------------------------------------------- plain-SQL statements of the results
@@ -123,7 +120,7 @@ def _overlap_sql(region_filter: str, value: str, out: str, regions: str = _REGIO
         f"WITH {_ALLELES}, {regions}, m AS (SELECT a.line_no, a.alt_index, list_sort(list_distinct("
         f"list(r.{value}))) AS v FROM alleles a JOIN regions r ON r.chrom = a.chrom AND "
         "r.start <= greatest(a.start, a.\"end\") AND a.start <= greatest(r.start, r.\"end\") "
-        f"WHERE {region_filter} GROUP BY 1, 2) SELECT {_ALLELE_COLS}, CASE WHEN len(m.v) > 0 THEN m.v END "
+        f"WHERE r.start <= r.\"end\" AND {region_filter} GROUP BY 1, 2) SELECT {_ALLELE_COLS}, CASE WHEN len(m.v) > 0 THEN m.v END "
         f"AS {out} FROM alleles a LEFT JOIN m USING (line_no, alt_index)")
 
 

@@ -12,17 +12,16 @@ from varloom.sources.samples import header_samples
 from varloom.streaming import ingest
 
 
-def incremental_vcf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the VCF record files, then restart on the same checkpoint.
+def incremental_vcf_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Stream the VCF record files that are new since the last run into the table under ``path``.
 
-    The second start finds no new files, so the distinct-record table after
-    the restart equals the one after the first run: nothing is lost or
-    repeated.
+    Offsets are kept beside the table, so another run with the same path takes
+    up where this one ended, without loss or repeats. Returns the distinct
+    records of the whole table; without a path a new one is made.
     """
     samples = header_samples(table(spark, data_dir, "vcf_header"))
     schema = table(spark, data_dir, "vcf_records").schema
-    out_dir = fresh_path(spark, "vcf_ingest")
-    checkpoint = os.path.join(out_dir, "_checkpoint")
+    out_dir = path or fresh_path(spark, "vcf_ingest")
     # A table stored as a folder of part files streams from that folder; a
     # table stored as one file streams from its folder, restricted to its name.
     table_path = os.path.join(data_dir, "vcf_records.parquet")
@@ -30,10 +29,8 @@ def incremental_vcf_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         source, pattern = table_path, None
     else:
         source, pattern = data_dir, "vcf_records*.parquet"
-    for _ in range(2):
-        query = ingest.start_ingest(spark, source, schema, samples, out_dir, checkpoint,
-                                    file_pattern=pattern)
-        query.awaitTermination()
+    ingest.start_ingest(spark, source, schema, samples, out_dir, os.path.join(out_dir, "offsets"),
+                        file_pattern=pattern).awaitTermination()
     return ingest.distinct_records(spark, out_dir)
 
 

@@ -19,6 +19,14 @@ from varloom.sources.databases import dedupe_hits
 
 # Region tracks that are not gene panels.
 NON_PANEL_TRACKS = ("conserved_elements", "segmental_dups")
+# Region tracks that are gene panels, in report order.
+GENE_PANELS = ("epilepsy_genes", "intellectual_disability_genes", "cerebral_palsy_genes", "cortical_malformation_genes",
+               "steroid_genes", "asd_burden_panel", "asd_large_panel")
+
+
+def _with_bases(regions: DataFrame) -> DataFrame:
+    """Regions that hold a base; an empty one overlaps nothing."""
+    return regions.filter(F.col("start") <= F.col("end"))
 
 
 def annotate_exact(variants: DataFrame, db: DataFrame, cols: Sequence[str],
@@ -52,7 +60,7 @@ def annotate_regions(variants: DataFrame, regions: DataFrame, track: str | None
                      bin_size: int = DEFAULT_BIN) -> DataFrame:
     """Sorted distinct names of overlapping regions (of one track when given); null if none."""
     r = regions if track is None else regions.filter(F.col("track") == track)
-    return overlap_collect(variants, r, {out: value}, bin_size)
+    return overlap_collect(variants, _with_bases(r), {out: value}, bin_size)
 
 
 def annotate_panels(variants: DataFrame, regions: DataFrame, panels: Sequence[str] | None = None,
@@ -66,7 +74,7 @@ def annotate_panels(variants: DataFrame, regions: DataFrame, panels: Sequence[st
         r = regions.filter(~F.col("track").isin(list(NON_PANEL_TRACKS)))
     else:
         r = regions.filter(F.col("track").isin(list(panels)))
-    return overlap_collect(variants, r, {out: "track"}, bin_size)
+    return overlap_collect(variants, _with_bases(r), {out: "track"}, bin_size)
 
 
 def annotate_panel_flags(variants: DataFrame, regions: DataFrame, panels: Sequence[str],

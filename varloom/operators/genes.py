@@ -89,26 +89,35 @@ def transcript_hits(loci: DataFrame, transcripts: DataFrame, splice_distance: in
     cds_hit = F.exists(exons, lambda x: (F.greatest(x["start"], cs) <= F.least(x["end"], ce))
                        & (F.greatest(x["start"], cs) <= e) & (s <= F.least(x["end"], ce)))
     d = F.lit(splice_distance)
-    splice_hit = F.exists(exons, lambda x: (
-        ((x["start"] > txs) & (s <= x["start"] - 1) & (e >= x["start"] - d))
-        | ((x["end"] < txe) & (s <= x["end"] + d) & (e >= x["end"] + 1))))
+    introns = F.filter(F.zip_with(
+        F.slice(exons, 1, F.greatest(F.size(exons) - 1, F.lit(0))), F.slice(exons, 2, F.size(exons)),
+        lambda a, b: F.struct((a["end"] + 1).alias("start"), (b["start"] - 1).alias("end"))), lambda x: x["start"] <= x["end"])
+    splice_hit = F.exists(introns, lambda x: (s <= F.least(x["start"] + d - 1, x["end"])) & (x["start"] <= e)
+                          | (s <= x["end"]) & (F.greatest(x["end"] - d + 1, x["start"]) <= e))
+    deep_hit = F.exists(introns, lambda x: F.greatest(s, x["start"] + d) <= F.least(e, x["end"] - d))
+    before_cds = F.exists(exons, lambda x: F.greatest(s, x["start"]) <= F.least(e, x["end"], cs - 1))
+    after_cds = F.exists(exons, lambda x: F.greatest(s, x["start"], ce + 1) <= F.least(e, x["end"]))
     in_tx = (s <= txe) & (txs <= e)
     coding = cs.isNotNull()
-    utr5 = (plus & (e < cs)) | (~plus & (s > ce))
     upstream = (plus & (e < txs)) | (~plus & (s > txe))
-    cls = (F.when(~in_tx, F.when(upstream, F.lit("upstream")).otherwise(F.lit("downstream")))
-           .when(coding & cds_hit, F.lit("exonic"))
-           .when(coding & exon_hit, F.when(utr5, F.lit("UTR5")).otherwise(F.lit("UTR3")))
-           .when(coding & splice_hit, F.lit("splicing"))
-           .when(coding, F.lit("intronic"))
-           .when(exon_hit, F.lit("ncRNA_exonic"))
-           .when(splice_hit, F.lit("ncRNA_splicing"))
-           .otherwise(F.lit("ncRNA_intronic")))
-    rank = F.lit(9)
-    for name, r in CLASS_RANK.items():
-        rank = F.when(cls == name, F.lit(r)).otherwise(rank)
+    # An allele of several bases can touch several classes of one transcript.
+    touched = {
+        "exonic": coding & cds_hit, "splicing": coding & splice_hit,
+        "ncRNA_exonic": ~coding & exon_hit, "ncRNA_splicing": ~coding & splice_hit,
+        "ncRNA_intronic": ~coding & in_tx & (deep_hit | ~exon_hit & ~splice_hit),
+        "UTR5": coding & F.when(plus, before_cds).otherwise(after_cds),
+        "UTR3": coding & F.when(plus, after_cds).otherwise(before_cds),
+        "intronic": coding & in_tx, "upstream": ~in_tx & upstream, "downstream": ~in_tx & ~upstream}
+    classes = F.array_compact(F.array(*(
+        F.when(hit, F.struct(F.lit(name).alias("func"), F.lit(CLASS_RANK[name]).alias("rank"))) for name, hit in touched.items())))
     return p.select("chrom", "start", "end", F.col("r_transcript_id").alias("transcript_id"),
-                    F.col("r_gene").alias("gene"), cls.alias("func"), rank.alias("rank"))
+                    F.col("r_gene").alias("gene"), F.inline(classes))
+
+
+def _ending(transcripts: DataFrame) -> DataFrame:
+    """Transcripts with the alphabetically first gene of those that end at the same base."""
+    ending = F.min("gene").over(Window.partitionBy("chrom", "end"))
+    return prepare_transcripts(transcripts).select("chrom", "start", "end", "gene").withColumn("ending", ending)
 
 
 def transcript_gaps(transcripts: DataFrame) -> DataFrame:
@@ -117,12 +126,13 @@ def transcript_gaps(transcripts: DataFrame) -> DataFrame:
     Built with windows over the transcript table alone (bounded by the
     genome's annotation, not by the variant data).
     """
-    tx = prepare_transcripts(transcripts).select("chrom", "start", "end", "gene")
+    # Of genes that start or end at the same base, the alphabetically first is the neighbour.
+    tx = _ending(transcripts).withColumn("starting", F.min("gene").over(Window.partitionBy("chrom", "start")))
     w = Window.partitionBy("chrom").orderBy("start", "end", "gene")
     running = tx.select(
-        "chrom", "start", "end", "gene",
-        F.max(F.struct("end", "gene")).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_left"),
-        F.lead("start").over(w).alias("_next_start"), F.lead("gene").over(w).alias("_next_gene"),
+        "chrom", "start", "end", "starting",
+        F.max(F.struct("end", F.col("ending").alias("gene"))).over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_left"),
+        F.lead("start").over(w).alias("_next_start"), F.lead("starting").over(w).alias("_next_gene"),
         F.row_number().over(w).alias("_i"))
     inner = running.select(
         "chrom", (F.col("_left.end") + 1).alias("start"),
@@ -133,14 +143,15 @@ def transcript_gaps(transcripts: DataFrame) -> DataFrame:
     first = running.filter(F.col("_i") == 1).select(
         "chrom", F.lit(1).cast("long").alias("start"), (F.col("start") - 1).alias("end"),
         F.lit(NO_GENE).alias("left_gene"), F.lit(None).cast("long").alias("left_end"),
-        F.col("gene").alias("right_gene"), F.col("start").alias("right_start"))
+        F.col("starting").alias("right_gene"), F.col("start").alias("right_start"))
     gaps = inner.unionByName(first)
     return gaps.filter(F.col("start") <= F.col("end"))
 
 
 def last_genes(transcripts: DataFrame) -> DataFrame:
     """The gene that ends last on each chromosome: the only neighbour of whatever lies beyond it."""
-    return (prepare_transcripts(transcripts).groupBy("chrom").agg(F.max(F.struct("end", "gene")).alias("_last")))
+    last = F.max(F.struct("end", F.col("ending").alias("gene")))
+    return _ending(transcripts).groupBy("chrom").agg(last.alias("_last"))
 
 
 def annotate_gene_context(alleles: DataFrame, transcripts: DataFrame, splice_distance: int = 2,

@@ -67,4 +67,13 @@ TWIN_LIMITS = {
 }
 TWIN = Profile("twin", TWIN_LIMITS, DENY_WORDS, pass_values=("PASS",))
 
-PROFILES = {p.name: p for p in (HG38, COUPLE, CASE_CONTROL_HG38, TWIN)}
+
+# Strict frequency limits that all profiles of the older genome build share.
+HG19_LIMITS = {"esp6500siv2_all": 0.005, "g1000_2014oct_all": 0.005, "uk10k_af_all": 0.005}
+FAMILY_HG19 = Profile("family_hg19", HG19_LIMITS | {
+    "exac_r01_filtered": 0.0001, "exac03": 0.0001, "gnomad211_exome": 0.0001, "gnomad211_genome": 0.0001}, DENY)
+TWIN_HG19 = Profile("twin_hg19", HG19_LIMITS | {
+    "wellderly_af": 0.01, "exac_r01_filtered": 0.001, "exac03": 0.001, "gnomad211_exome": 0.001,
+    "gnomad211_genome": 0.001}, DENY_WORDS, pass_values=("PASS",))
+CASE_CONTROL_HG19 = Profile("case_control_hg19", HG19_LIMITS | {"wellderly_af": 0.01, "exac_r01_filtered": 0.001},
+                            DENY_WORDS, check_filter=False)

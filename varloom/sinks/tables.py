@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from varloom.session import ensure_checkpoint_dir, hadoop_path
+from varloom.sources.databases import upsert_clinvar_releases
 
 log = logging.getLogger(__name__)
 
@@ -106,35 +107,39 @@ def read_vcf_parts(spark: SparkSession, path: str) -> list[str]:
 
 
 class ClinvarStore:
-    """A clinical database stored as Parquet versions; each merge writes a new version.
+    """A clinical database under ``root``, stored as Parquet versions; each merge writes a new version.
 
-    Reading the current version while writing the next never overwrites the
-    table being read, and a rerun of the same release yields the same rows.
+    The current version is the newest one that was written to its end, so any
+    later session can go on from it, and a merge that failed half-way changes
+    nothing. Merging the same release again yields the same rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.version = 0
-        self.current: str | None = None
 
-    @classmethod
-    def fresh(cls, spark: SparkSession, name: str) -> ClinvarStore:
-        return cls(spark, fresh_path(spark, name))
+    def _versions(self) -> list[tuple[int, bool]]:
+        """Number of every version on storage, and whether it is complete."""
+        fs, root = hadoop_path(self.spark, self.root)
+        if not fs.exists(root):
+            return []
+        found = [entry.getPath() for entry in fs.listStatus(root)]
+        done = [fs.exists(hadoop_path(self.spark, f"{path.toString()}/_SUCCESS")[1]) for path in found]
+        return sorted((int(path.getName().removeprefix("v")), complete) for path, complete in zip(found, done))
 
-    def read(self) -> DataFrame:
-        if self.current is None:
-            raise ValueError("the store is empty")
-        return self.spark.read.parquet(self.current)
+    def _path(self, version: int) -> str:
+        return os.path.join(self.root, f"v{version:05d}")
+
+    def read(self) -> DataFrame | None:
+        """The current database, or None before the first merge."""
+        complete = [version for version, done in self._versions() if done]
+        return self.spark.read.parquet(self._path(complete[-1])) if complete else None
 
     def merge(self, release_rows: DataFrame) -> DataFrame:
-        from varloom.sources.databases import upsert_clinvar_releases
-        current = self.read() if self.current is not None else None
-        merged = upsert_clinvar_releases(current, release_rows)
-        self.version += 1
-        target = os.path.join(self.root, f"v{self.version:05d}")
-        merged.write.parquet(target)
-        self.current = target
+        """Merge a release and return the new current database."""
+        merged = upsert_clinvar_releases(self.read(), release_rows)
+        last = max((version for version, _ in self._versions()), default=0)
+        merged.write.parquet(self._path(last + 1))
         return self.read()
 
 
