@@ -97,3 +97,11 @@ def test_extra_samples_keep_all_their_alleles_on_contrasted_lines(spark, sf001):
     assert rows.count() > 0 and rows.join(lines, "line_no", "left_anti").count() == 0
     assert {r[0] for r in rows.select("sample_id").distinct().collect()} == {"N001", "N003"}
     assert rows.count() == rows.select("sample_id", "line_no", "alt_index").distinct().count()
+
+
+def test_case_counts_match_carriers_of_shared_alleles(spark, sf001):
+    from varloom.jobs.reports import case_control_report
+    counts = {(r["sample_id"], r["tier"]): r["n_rows"] for r in jobs.case_control_counts(spark, sf001).collect()}
+    report = case_control_report(spark, sf001).filter("tier = 'all'").groupBy("sample_id").count().collect()
+    assert report and {(r["sample_id"], "all"): r["count"] for r in report} == {k: n for k, n in counts.items() if k[1] == "all"}
+    assert all(counts[case, "best"] <= n for (case, tier), n in counts.items() if tier == "all")

@@ -13,10 +13,12 @@ from varloom.jobs import sql_fragments as q
 from varloom.jobs.common import report_and_samples, table
 from varloom.operators import annotate, screening
 from varloom.operators import cohort as coh
-from varloom.operators.filters import best_condition
+from varloom.operators.filters import best_condition, rare_condition
+from varloom.operators.genes import gene_context_by_locus
 from varloom.operators.reshape import normalize_alleles, split_alleles, vcf_alleles
 from varloom.plans.profiles import CASE_CONTROL_HG19, FAMILY_HG19, TWIN_HG19
 from varloom.plans.reports import ALL, BEST, SPLICE
+from varloom.session import reliable_checkpoint
 from varloom.sources import databases as dbs
 from varloom.sources.samples import header_samples, role_members, sequenced_trios
 from varloom.sources.variant_list import read_variant_list as parse_variant_list
@@ -24,6 +26,10 @@ from varloom.sinks.tables import fresh_path
 
 TRIO_REPORT_GROUPS = [(model, tier) for model in ("de_novo", "recessive", "compound_het")
                       for tier in (ALL, SPLICE, BEST)] + [("dominant", SPLICE), ("dominant", BEST), ("clinvar", ALL)]
+# Strict frequency limits of the case/control report, by hit database.
+CASE_CONTROL_DATABASE_LIMITS = {"esp6500siv2_all": 0.005, "1000g2015aug_all": 0.005, "exac03": 0.001,
+                                "gnomad211_exome": 0.001, "gnomad312_genome": 0.001}
+CODING_OR_SPLICING = ["exonic", "splicing", "exonic;splicing"]
 HG19_PROFILES = {"family": FAMILY_HG19, "twin": TWIN_HG19, "case_control": CASE_CONTROL_HG19}
 
 
@@ -87,6 +93,41 @@ def extra_sample_report(spark: SparkSession, data_dir: str, extra: Sequence[str]
             .select("sample_id", "line_no", *columns, "gnomad312_genome", "clnsig"))
 
 
+def case_control_counts(spark: SparkSession, data_dir: str, group: str = "CC1") -> DataFrame:
+    """Rows that all cases share on the lines that set them apart, counted per case and tier.
+
+    The tier ``best`` holds rare alleles that touch a coding base or a splice
+    site. Only the shared alleles are annotated.
+    """
+    samples = _samples(spark, data_dir)
+    pedigree = table(spark, data_dir, "cohort_samples")
+    cases = role_members(pedigree, "case", samples, group)
+    lines = coh.contrast_cases_controls(table(spark, data_dir, "vcf_records"), samples, cases,
+                                        role_members(pedigree, "control", samples, group))
+    carried = coh.carriers_long(_alleles_with_calls(lines), samples, cases, "line_no", IDENTITY)
+    per_case = carried.groupBy(*IDENTITY, "sample_id").agg(F.count(F.lit(1)).alias("n"))
+    # One small row per identity and case, whatever the number of repeated lines.
+    shared = reliable_checkpoint(per_case.groupBy(*IDENTITY).agg(
+        F.collect_list(F.struct("sample_id", "n")).alias("carriers")).filter(F.size("carriers") == len(cases)))
+    limits = CASE_CONTROL_DATABASE_LIMITS
+    hits = dbs.read_hits(table(spark, data_dir, "annotation_hits"))
+    rare = annotate.combine_hits(shared, hits, list(limits), distinct_input=True).filter(rare_condition(limits)).select(*IDENTITY)
+    context = gene_context_by_locus(shared.select("chrom", "start", "end").distinct(), table(spark, data_dir, "transcripts"))
+    functional = context.filter(F.col("func").isin(CODING_OR_SPLICING)).select("chrom", "start", "end")
+    best = shared.join(rare, IDENTITY, "left_semi").join(functional, ["chrom", "start", "end"], "left_semi")
+    rows = (shared.withColumn("tier", F.lit(ALL)).unionByName(best.withColumn("tier", F.lit(BEST)))
+            .select("tier", F.inline("carriers")))
+    every = spark.createDataFrame([(case, tier) for case in cases for tier in (ALL, BEST)], "sample_id string, tier string")
+    counts = rows.groupBy("sample_id", "tier").agg(F.sum("n").alias("n_rows"))
+    return every.join(F.broadcast(counts), ["sample_id", "tier"], "left").select(
+        "sample_id", "tier", F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
+def allele_gene_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Functional class and gene of every allele."""
+    return report_jobs.annotate_gene_context(spark, data_dir).select("line_no", "alt_index", "func", "gene")
+
+
 def hg19_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of a report on the older genome build, with every filter profile that they pass."""
     passed = F.array_compact(F.array(*(F.when(best_condition(profile), F.lit(name))
