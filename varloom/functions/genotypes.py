@@ -138,19 +138,3 @@ def is_carrier(call, alt_index) -> Column:
 def has_nonref_allele(call: Column | str) -> Column:
     """The genotype holds an allele number above 0 (any alternate allele)."""
     return F.exists(allele_numbers(call), lambda a: F.coalesce(a > 0, F.lit(False)))
-
-
-def unordered_called_genotype(call: Column | str) -> Column:
-    """Genotype with phase dropped and alleles sorted; null if any allele is ``.``.
-
-    ``1|0`` and ``0/1`` both give ``0/1``. Used to compare genotypes between
-    cases and controls while ignoring phase.
-    """
-    alleles = genotype_alleles(call)
-    fully_called = F.size(F.array_remove(alleles, ".")) == F.size(alleles)
-    ordered = F.array_join(
-        F.array_sort(alleles, lambda a, b: F.when(
-            a.try_cast("int") < b.try_cast("int"), -1).when(
-            a.try_cast("int") > b.try_cast("int"), 1).when(a < b, -1).when(a > b, 1).otherwise(0)),
-        "/")
-    return F.when(fully_called & (F.size(alleles) > 0), ordered)

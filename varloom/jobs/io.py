@@ -141,12 +141,12 @@ WRITE_PER_SAMPLE_REPORTS_SQL = (
 _F011 = q.call_of("F01-1")
 EXPORT_SAMPLE_VCF_SQL = (
     "WITH lines AS (SELECT 0 AS part, line_no AS ord, text FROM vcf_header WHERE starts_with(text, '##') "
-    "UNION ALL SELECT 1, line_no, concat_ws(chr(9), 'CHROMX', 'POS', 'ID', 'REF', 'ALT', 'QUAL', 'FILTER', "
+    "UNION ALL SELECT 1, line_no, concat_ws(chr(9), '#CHROM', 'POS', 'ID', 'REF', 'ALT', 'QUAL', 'FILTER', "
     "'INFO', 'FORMAT', 'F01-1') FROM vcf_header WHERE starts_with(text, '#CHROM') "
     "UNION ALL SELECT 2, line_no, concat_ws(chr(9), chrom, CAST(pos AS VARCHAR), vid, ref, alt, "
     "coalesce(CAST(qual AS VARCHAR), '.'), filter, info, format, " + _F011 + ") FROM vcf_records "
     f"WHERE len(list_filter({q.alleles(_F011)}, lambda x: TRY_CAST(x AS INTEGER) > 0)) > 0) "
-    "SELECT row_number() OVER (ORDER BY part, ord) AS seq, replace(text, 'CHROMX', '#CHROM') AS text "
+    "SELECT row_number() OVER (ORDER BY part, ord) AS seq, text "
     "FROM lines")
 WRITE_VARIANT_LIST_SQL = (
     "WITH t AS (SELECT line_no, string_split(regexp_replace(text, '[\\r\\n]+$', ''), chr(9)) AS f "

@@ -65,11 +65,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return current
 
 
-def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's own intermediate tables under the checkpoint folder."""
-    return os.path.join(ensure_checkpoint_dir(spark), name)
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``df.checkpoint()`` into the session's shared checkpoint folder.
 

@@ -102,10 +102,6 @@ def upsert_clinvar_releases(current: DataFrame | None, releases: DataFrame) -> D
     return latest_release(current.unionByName(incoming.select(*current.columns)))
 
 
-def carrier_db_columns(db: DataFrame) -> DataFrame:
-    return db.select(*IDENTITY, "release", "clnsig", "clnrevstat")
-
-
 # ------------------------------------------------------------- region tracks
 
 def read_regions(regions: DataFrame, zero_based: bool = True, name_col: str = "name") -> DataFrame:
@@ -166,4 +162,3 @@ def site_variant_list(sites: DataFrame) -> DataFrame:
     n = normalized_allele(F.col("pos"), F.col("ref"), F.col("alt"), upper=False)
     return marked.select("line_no", "chrom", n["start"].alias("start"), n["end"].alias("end"),
                          n["ref"].alias("ref"), n["alt"].alias("alt"), "score")
-
