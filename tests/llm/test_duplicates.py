@@ -149,3 +149,11 @@ def test_lines_are_dropped_from_odd_documents(odd_docs, no_docs):
     assert set(kept) == {0, 1, 2, 3, 4, 6, 7, 8, 9, 10}
     assert kept[0] is None and kept[1] == "" and kept[10] == "line\n\nother line"
     assert drop_repeated_lines(no_docs).count() == 0
+
+
+def test_documents_left_with_blank_lines_go_and_long_ones_are_cut_once(spark):
+    lines = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(20_000)]
+    rows = [(0, "\n".join(lines[::2]), 1), (1, "\n".join(lines), 2), (2, f"{lines[0]}\n\r\n \t\n", 3)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, _repeats int")
+    kept = {(r.doc_id, r.text, r._repeats) for r in drop_repeated_lines(docs).collect()}
+    assert kept == {rows[0], (1, "\n".join(lines[1::2]), 2)}

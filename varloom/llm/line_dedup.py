@@ -146,7 +146,7 @@ def _verify(parts):
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The lines that are not blank; ``line`` and ``check`` are hashes that together name the line's text."""
     return (docs.select(F.col(id_col).alias("doc_id"), F.posexplode(F.split(text_col, "\n")).alias("line_no", "text"))
-            .where(F.trim("text") != "")
+            .where(F.col("text").rlike(r"\S"))
             .select("doc_id", "line_no", F.xxhash64("text").alias("line"), F.crc32("text").alias("check"), "text"))
 
 
@@ -199,11 +199,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Null, empty and blank texts stay as they are, as do documents without an id.
     """
-    places = repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias(id_col)).agg(F.collect_set("line_no").alias("_repeats"))
-    joined = docs.join(places, id_col, "left")
-    kept = F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("_repeats", i))
-    text = F.when(F.col("_repeats").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n"))
-    return (joined.withColumn(text_col, text).where(F.col("_repeats").isNull() | (F.trim(text_col) != ""))
+    mark = "_repeats_of_" + "_".join(docs.columns)
+    places = (repeated_lines(docs, id_col, text_col).groupBy(F.col("doc_id").alias(id_col))
+              .agg(F.collect_set("line_no").alias(mark)))
+    # Cut before the join, so that picking a line does not cut the text again.
+    joined = docs.withColumn(text_col, F.split(text_col, "\n")).join(places, id_col, "left")
+    numbers = F.sequence(F.lit(0), F.size(text_col) - 1)
+    kept = F.transform(F.array_except(numbers, mark), lambda i: F.get(text_col, i))
+    text = F.array_join(F.when(F.col(mark).isNull(), F.col(text_col)).otherwise(kept), "\n")
+    return (joined.withColumn(text_col, text).where(F.col(mark).isNull() | F.col(text_col).rlike(r"\S"))
             .select(*docs.columns))
 
 
