@@ -20,7 +20,7 @@ from varloom.llm.texts import documents, text_function
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Fragments a task remembers before it starts afresh.
-REMEMBERED = 250_000
+REMEMBERED = 100_000
 ASCII_SPACE = b" \t\n\x0b\f\r"
 
 

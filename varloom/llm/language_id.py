@@ -23,6 +23,8 @@ MAX_WORDS = 100_000
 MAX_NGRAMS = 100_000
 # Distinct entries a task counts before it passes them on.
 COUNTED_AT_ONCE = 150_000
+# Scores of unseen words that a task remembers before it starts afresh.
+REMEMBERED = 100_000
 # Fit and confidence: a document's evidence counts as that of so many words at most.
 EVIDENCE_WORDS = 50
 UNDETERMINED = "und"
@@ -76,61 +78,67 @@ def _frequent(counts: DataFrame, key: str, most: int) -> list:
     return counts.where(level >= bound).select("lang", key, "n").collect()
 
 
+class LogTable:
+    """Centred log frequencies per language, one row of a matrix for each key."""
+
+    def __init__(self, rows: list, key: str, langs: list[str], totals: dict[str, int]):
+        lang_at = {lang: i for i, lang in enumerate(langs)}
+        self.at = {name: i for i, name in enumerate(dict.fromkeys(row[key] for row in rows))}
+        counts = np.zeros((len(self.at), len(langs)))
+        for row in rows:
+            counts[self.at[row[key]], lang_at[row["lang"]]] = row["n"]
+        logs = np.log((counts + 0.5) / (np.array([totals[lang] for lang in langs]) + 1))
+        self.logs = (logs - logs.mean(axis=1, keepdims=True)).astype(np.float32) if langs else counts
+
+
 class LanguageModel:
     """Log frequencies of words and character n-grams in each language."""
 
-    def __init__(self, langs: list[str], words: dict[str, np.ndarray], grams: dict[str, np.ndarray]):
+    def __init__(self, langs: list[str], words: LogTable, grams: LogTable):
         self.langs, self.words, self.grams = langs, words, grams
         self.unseen: dict[str, np.ndarray] = {}
 
     def backoff(self, word: str) -> np.ndarray:
         """Scores of an unseen word: the mean over its known n-grams of the greatest length that has any."""
         for size in range(LONGEST_NGRAM, 0, -1):
-            known = [self.grams[g] for g in ngrams(word, size) if g in self.grams]
+            known = [self.grams.at[g] for g in ngrams(word, size) if g in self.grams.at]
             if known:
-                return sum(known) / len(known)
+                return self.grams.logs[known].sum(axis=0) / len(known)
         return np.zeros(len(self.langs), np.float32)
 
+    def _sums(self, words: Counter) -> np.ndarray:
+        """The words' scores added up, each as often as it occurs."""
+        known, known_times = [], []
+        total = np.zeros(len(self.langs))
+        for word, times in words.items():
+            at = self.words.at.get(word)
+            if at is not None:
+                known.append(at)
+                known_times.append(times)
+                continue
+            row = self.unseen.get(word)
+            if row is None:
+                row = self.unseen[word] = self.backoff(word)
+            total += times * row
+        return total + np.array(known_times, np.float64) @ self.words.logs[known] if known else total
+
     def classify(self, texts: list[str]) -> list[tuple[str, float]]:
         """Language and its probability for each text; a text without a letter is undetermined at 0."""
-        found, unseen = [], self.unseen
-        if len(unseen) > COUNTED_AT_ONCE:
-            unseen.clear()
+        found = []
+        if len(self.unseen) > REMEMBERED:
+            self.unseen.clear()
         for text in texts:
             words = Counter(WORD.findall(text.lower())) if any(map(str.isalpha, text)) else None
             if not words or not self.langs:
                 found.append((UNDETERMINED, 0.0))
                 continue
-            rows = []
-            for word in words:
-                row = self.words.get(word)
-                if row is None:
-                    row = unseen.get(word)
-                    if row is None:
-                        row = unseen[word] = self.backoff(word)
-                rows.append(row)
-            times = np.fromiter(words.values(), np.float64, len(words))
-            mean = times @ np.array(rows) / times.sum()
-            odds = np.exp((mean - mean.max()) * min(times.sum(), EVIDENCE_WORDS))
+            mean = self._sums(words) / words.total()
+            odds = np.exp((mean - mean.max()) * min(words.total(), EVIDENCE_WORDS))
             best = int(odds.argmax())
             found.append((self.langs[best], float(odds[best] / odds.sum())))
         return found
 
 
-def _table(rows: list, key: str, langs: list[str], totals: dict[str, int]) -> dict[str, np.ndarray]:
-    """Centred log frequencies per language, with one added to every count."""
-    index = {lang: i for i, lang in enumerate(langs)}
-    counts: dict[str, np.ndarray] = {}
-    for row in rows:
-        counts.setdefault(row[key], np.zeros(len(langs), np.float64))[index[row["lang"]]] = row["n"]
-    total = np.array([totals[lang] for lang in langs], np.float64)
-    logs = {}
-    for name, n in counts.items():
-        log = np.log((n + 0.5) / (total + 1))
-        logs[name] = (log - log.mean()).astype(np.float32)
-    return logs
-
-
 def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
         max_words: int = MAX_WORDS, max_ngrams: int = MAX_NGRAMS) -> LanguageModel:
     """Learn from all labelled texts; rows without a language or text teach nothing.
@@ -145,8 +153,8 @@ def fit(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text",
     langs = sorted(totals)
     grams = saved(text_rows(words, _count_ngrams, "lang string, gram string, n bigint").groupBy("lang", "gram").agg(sums), "ngrams")
     sizes = {row["lang"]: row["n"] for row in grams.groupBy("lang").agg(sums).collect()}
-    return LanguageModel(langs, _table(_frequent(words, "word", max_words), "word", langs, totals),
-                         _table(_frequent(grams, "gram", max_ngrams), "gram", langs, sizes))
+    return LanguageModel(langs, LogTable(_frequent(words, "word", max_words), "word", langs, totals),
+                         LogTable(_frequent(grams, "gram", max_ngrams), "gram", langs, sizes))
 
 
 def language(model: LanguageModel, text_col: str = "text"):

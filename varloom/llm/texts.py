@@ -28,11 +28,10 @@ def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
+        # Results leave in short pieces, so that a task never holds those of a whole Arrow batch.
         for batch in batches:
-            values = []
             for at in range(0, len(batch), TEXTS_AT_ONCE):
-                values += work([text or "" for text in batch.slice(at, TEXTS_AT_ONCE).to_pylist()])
-            yield pa.array(values, arrow_type)
+                yield pa.array(work([text or "" for text in batch.slice(at, TEXTS_AT_ONCE).to_pylist()]), arrow_type)
 
     return F.arrow_udf(run, spark_type)
 
