@@ -14,6 +14,8 @@ from varloom.session import ensure_checkpoint_dir
 
 # Texts turned into Python objects at a time; an Arrow batch may hold many long ones.
 TEXTS_AT_ONCE = 256
+# Results a task holds before it hands them on; much shorter pieces cost time.
+RESULTS_AT_ONCE = 2048
 
 
 def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str) -> Callable[[Column | str], Column]:
@@ -28,10 +30,12 @@ def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         work = start()
-        # Results leave in short pieces, so that a task never holds those of a whole Arrow batch.
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                yield pa.array(work([text or "" for text in batch.slice(at, TEXTS_AT_ONCE).to_pylist()]), arrow_type)
+            for first in range(0, len(batch), RESULTS_AT_ONCE):
+                piece, values = batch.slice(first, RESULTS_AT_ONCE), []
+                for at in range(0, len(piece), TEXTS_AT_ONCE):
+                    values += work([text or "" for text in piece.slice(at, TEXTS_AT_ONCE).to_pylist()])
+                yield pa.array(values, arrow_type)
 
     return F.arrow_udf(run, spark_type)
 
