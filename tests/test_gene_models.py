@@ -81,31 +81,8 @@ def test_gene_context_one_row_per_allele_with_repeats(spark, transcripts):
     assert genes.annotate_gene_context(alleles, transcripts).count() == 4
 
 
-CODING_CASES = [
-    # plus strand
-    (("1", 1050, 1050, "A", "G"), "nonsynonymous SNV", "GP:TP:exon1:c.A1G:p.M1V"),
-    (("1", 1054, 1054, "C", "A"), "stopgain", "GP:TP:exon1:c.C5A:p.S2*"),
-    (("1", 1055, 1055, "A", "G"), "synonymous SNV", "GP:TP:exon1:c.A6G:p.S2S"),
-    (("1", 1500, 1500, "T", "G"), "nonsynonymous SNV", "GP:TP:exon2:c.T52G:p.S18A"),
-    (("1", 1060, 1060, "-", "AG"), "frameshift insertion", "GP:TP:exon1:c.11_12insAG:p.4fs"),
-    (("1", 1070, 1072, "TCA", "-"), "nonframeshift deletion", "GP:TP:exon1:c.21_23del:p.7del"),
-    # minus strand: genomic bases are the complement, read from 5950 down
-    (("1", 5950, 5950, "T", "C"), "nonsynonymous SNV", "GM:TM:exon1:c.A1G:p.M1V"),
-    (("1", 5948, 5948, "C", "T"), "nonsynonymous SNV", "GM:TM:exon1:c.G3A:p.M1I"),
-    (("1", 5948, 5948, "-", "AG"), "frameshift insertion", "GM:TM:exon1:c.2_3insCT:p.1fs"),
-    (("1", 5100, 5100, "A", "G"), "nonsynonymous SNV", "GM:TM:exon2:c.T52C:p.S18P"),
-]
-
-
-def test_coding_effects_both_strands(spark, transcripts):
-    alleles = spark.createDataFrame([a for a, *_ in CODING_CASES], ALLELE_SCHEMA)
-    got = {(r["start"], r["alt"]): (r["exonic_func"], r["aa_change"])
-           for r in genes.coding_changes(alleles, transcripts).collect()}
-    assert got == {(a[1], a[4]): (f, c) for a, f, c in CODING_CASES}
-
-
-def test_coding_effect_only_for_cds_hits(spark, transcripts):
-    alleles = spark.createDataFrame([_snv(1020), _snv(1300), _snv(8050), _snv(1050)], ALLELE_SCHEMA)
-    out = {r["start"]: r["exonic_func"] for r in
-           genes.annotate_coding_effect(alleles, transcripts).collect()}
-    assert out == {1020: None, 1300: None, 8050: None, 1050: "nonsynonymous SNV"}
+def test_half_given_coding_region_counts_as_none(spark):
+    """Made-up transcript whose coding region has a start and no end."""
+    half = spark.createDataFrame([("TH", "GH", "1", "+", 100, 200, 120, None, [(100, 200)], None)], TX_SCHEMA)
+    row = genes.annotate_gene_context(spark.createDataFrame([_snv(150)], ALLELE_SCHEMA), half).first()
+    assert (row.func, row.gene) == ("ncRNA_exonic", "GH")

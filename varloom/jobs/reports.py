@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.functions.alleles import IDENTITY
 from varloom.jobs.common import REPORT_ROW_COLS, report_and_samples, table
 from varloom.operators import cohort as coh
 from varloom.operators import genes
+from varloom.operators.coding import coding_changes
 from varloom.operators.reshape import vcf_alleles
 from varloom.plans import reports
 from varloom.plans.annotation import annotate_vcf as run_annotate_vcf
@@ -40,12 +42,11 @@ def annotate_gene_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotate_coding_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per exonic allele and coding transcript: effect and cDNA/protein change."""
+    """Per allele that changes coding bases, and transcript: effect and cDNA/protein change."""
     alleles = vcf_alleles(table(spark, data_dir, "vcf_records"))
-    changes = genes.coding_changes(alleles, table(spark, data_dir, "transcripts"))
-    return alleles.join(changes, ["chrom", "start", "end", "ref", "alt"], "inner").select(
-        "line_no", "alt_index", "chrom", "start", "end", "ref", "alt", "transcript_id", "gene",
-        "exonic_func", "aa_change")
+    changes = coding_changes(alleles, table(spark, data_dir, "transcripts"))
+    return alleles.join(changes, IDENTITY).select(
+        "line_no", "alt_index", *IDENTITY, "transcript_id", "gene", "exon", "whole", "effect", "cdna_change", "protein_change")
 
 
 def trio_report(spark: SparkSession, data_dir: str, child: str = "F01-1", mother: str = "F01-3",

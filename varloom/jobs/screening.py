@@ -13,6 +13,7 @@ from varloom.jobs import sql_fragments as q
 from varloom.jobs.common import report_and_samples, table
 from varloom.operators import annotate, screening
 from varloom.operators import cohort as coh
+from varloom.operators.coding import coding_changes
 from varloom.operators.filters import best_condition, rare_condition
 from varloom.operators.genes import gene_context_by_locus
 from varloom.operators.reshape import normalize_alleles, split_alleles, vcf_alleles
@@ -143,6 +144,14 @@ def read_variant_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants
 
 
+def listed_coding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect, cDNA change and protein change of the input list's alleles in every transcript whose coding bases hold them."""
+    variants, _ = parse_variant_list(table(spark, data_dir, "variant_list"))
+    alleles = variants.select("line_no", "chrom", "start", "end", "ref", F.col("obs").alias("alt"))
+    changes = coding_changes(alleles, table(spark, data_dir, "transcripts")).filter("whole")
+    return alleles.join(changes, IDENTITY).select("line_no", "transcript_id", "gene", "effect", "cdna_change", "protein_change")
+
+
 def annotate_panel_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """One yes/no column per gene panel for every allele."""
     alleles = vcf_alleles(table(spark, data_dir, "vcf_records"))

@@ -1,9 +1,8 @@
 """Gene-model annotation from a transcript table.
 
 Transcripts carry ``strand``, ``start``/``end``, ``cds_start``/``cds_end``
-(null for non-coding), ``exons`` (array of 1-based closed intervals in
-position order) and ``cds_sequence`` (coding bases from start to stop codon,
-in transcript order), so no genome file is needed.
+(null for non-coding) and ``exons`` (array of 1-based closed intervals in
+position order).
 
 Functional classes follow a fixed precedence; ties are joined with ``;``:
 
@@ -36,31 +35,10 @@ CLASS_RANK = {"exonic": 1, "splicing": 1, "ncRNA_exonic": 2, "ncRNA_splicing": 2
               "downstream": 5}
 INTERGENIC = "intergenic"
 NO_GENE = "NONE"
-# The standard genetic code: amino acids of codons TTT, TTC, TTA, TTG, TCT, ... GGG,
-# with bases in the order T, C, A, G at each of the three positions ('*' = stop).
-GENETIC_CODE_BASES = "TCAG"
-GENETIC_CODE_AMINO_ACIDS = "FFLLSSSSYY**CC*WLLLLPPPPHHQQRRRRIIIMTTTTNNKKSSRRVVVVAAAADDEEGGGG"
-# Coding effects from most to least severe.
-EFFECT_ORDER = ("frameshift insertion", "frameshift deletion", "frameshift substitution",
-                "stopgain", "stoploss", "nonframeshift insertion", "nonframeshift deletion",
-                "nonframeshift substitution", "nonsynonymous SNV", "synonymous SNV", "unknown")
 
 GAP_BIN = 1_000_000
 
 
-def codon_table() -> dict[str, str]:
-    b = GENETIC_CODE_BASES
-    codons = [x + y + z for x in b for y in b for z in b]
-    return dict(zip(codons, GENETIC_CODE_AMINO_ACIDS))
-
-
-def _codon_map() -> Column:
-    items = []
-    for k, v in codon_table().items():
-        items += [F.lit(k), F.lit(v)]
-    return F.create_map(*items)
-
-
 def prepare_transcripts(transcripts: DataFrame) -> DataFrame:
     return transcripts.withColumn("chrom", canonical_chrom("chrom"))
 
@@ -78,7 +56,7 @@ def transcript_hits(loci: DataFrame, transcripts: DataFrame, splice_distance: in
     tx = prepare_transcripts(transcripts).select(
         "chrom", (F.col("start") - flank).alias("start"), (F.col("end") + flank).alias("end"),
         F.col("start").alias("tx_start"), F.col("end").alias("tx_end"), "transcript_id", "gene",
-        "strand", "cds_start", "cds_end", "exons", "cds_sequence")
+        "strand", "cds_start", "cds_end", "exons")
     p = overlap_pairs(loci, tx, bin_size)
     s, e = F.col("start"), F.greatest(F.col("start"), F.col("end"))
     txs, txe = F.col("r_tx_start"), F.col("r_tx_end")
@@ -98,7 +76,8 @@ def transcript_hits(loci: DataFrame, transcripts: DataFrame, splice_distance: in
     before_cds = F.exists(exons, lambda x: F.greatest(s, x["start"]) <= F.least(e, x["end"], cs - 1))
     after_cds = F.exists(exons, lambda x: F.greatest(s, x["start"], ce + 1) <= F.least(e, x["end"]))
     in_tx = (s <= txe) & (txs <= e)
-    coding = cs.isNotNull()
+    # A transcript with only one end of its coding region given counts as one without any.
+    coding = cs.isNotNull() & ce.isNotNull()
     upstream = (plus & (e < txs)) | (~plus & (s > txe))
     # An allele of several bases can touch several classes of one transcript.
     touched = {
@@ -199,91 +178,3 @@ def gene_context_by_locus(loci: DataFrame, transcripts: DataFrame, splice_distan
                                      F.when(beyond, F.concat(F.lit("dist="), s - F.col("_last.end"), F.lit(f";dist={NO_GENE}"))),
                                      F.lit(f"dist={NO_GENE};dist={NO_GENE}")).alias("gene_detail")))
     return genic.unionByName(intergenic)
-
-
-def coding_changes(alleles: DataFrame, transcripts: DataFrame, bin_size: int = 10_000,
-                   distinct_input: bool = False) -> DataFrame:
-    """Per (allele, coding transcript with a CDS exon hit): effect and cDNA/protein change.
-
-    ``distinct_input`` says the alleles are already one row per identity.
-    """
-    tx = prepare_transcripts(transcripts).filter(F.col("cds_start").isNotNull()).select(
-        "chrom", "start", "end", "transcript_id", "gene", "strand", "cds_start", "cds_end",
-        "exons", "cds_sequence")
-    keys = alleles.select("chrom", "start", "end", "ref", "alt")
-    keys = keys if distinct_input else keys.distinct()
-    p = overlap_pairs(keys, tx, bin_size)
-    s, e = F.col("start"), F.greatest(F.col("start"), F.col("end"))
-    cs, ce, exons = F.col("r_cds_start"), F.col("r_cds_end"), F.col("r_exons")
-    p = p.filter(F.exists(exons, lambda x: (F.greatest(x["start"], cs) <= F.least(x["end"], ce))
-                          & (F.greatest(x["start"], cs) <= e) & (s <= F.least(x["end"], ce))))
-    plus = F.col("r_strand") == "+"
-    before_plus = F.aggregate(exons, F.lit(0).cast("long"), lambda acc, x: acc + F.greatest(
-        F.lit(0).cast("long"), F.least(x["end"], ce, s - 1) - F.greatest(x["start"], cs) + 1))
-    before_minus = F.aggregate(exons, F.lit(0).cast("long"), lambda acc, x: acc + F.greatest(
-        F.lit(0).cast("long"), F.least(x["end"], ce) - F.greatest(x["start"], cs, e + 1) + 1))
-    off = F.when(plus, before_plus).otherwise(before_minus) + 1
-    exon_no = F.when(plus, F.size(F.filter(exons, lambda x: x["end"] < s)))\
-        .otherwise(F.size(F.filter(exons, lambda x: x["start"] > e))) + 1
-    comp = {"A": "T", "C": "G", "G": "C", "T": "A"}
-    src, dst = "".join(comp), "".join(comp.values())
-    alt_c = F.when(plus, F.col("alt")).otherwise(F.reverse(F.translate(F.col("alt"), src, dst)))
-    ref_c = F.when(plus, F.col("ref")).otherwise(F.reverse(F.translate(F.col("ref"), src, dst)))
-    snv = (F.length("ref") == 1) & (F.length("alt") == 1) & (F.col("ref") != "-") & (F.col("alt") != "-")
-    codon_no = F.floor((off - 1) / 3).cast("long") + 1
-    frame = ((off - 1) % 3).cast("int")
-    seq = F.col("r_cds_sequence")
-    ref_codon = F.substring(seq, ((codon_no - 1) * 3 + 1).cast("int"), 3)
-    alt_codon = F.concat(F.substring(ref_codon, 1, frame), alt_c,
-                         F.substring(ref_codon, frame + 2, 3))
-    alt_codon = F.substring(alt_codon, 1, 3)
-    cmap = _codon_map()
-    aa_ref = F.coalesce(F.try_element_at(cmap, ref_codon), F.lit("X"))
-    aa_alt = F.coalesce(F.try_element_at(cmap, alt_codon), F.lit("X"))
-    ins, dele = F.col("ref") == "-", F.col("alt") == "-"
-    frameshift_len = F.when(ins, F.length("alt")).when(dele, F.length("ref")).otherwise(
-        F.abs(F.length("ref") - F.length("alt")))
-    kind = F.when(ins, F.lit("insertion")).when(dele, F.lit("deletion")).otherwise(F.lit("substitution"))
-    indel_effect = F.concat(F.when(frameshift_len % 3 == 0, F.lit("nonframeshift ")).otherwise(F.lit("frameshift ")), kind)
-    effect = (F.when(snv & (aa_ref == aa_alt), F.lit("synonymous SNV"))
-              .when(snv & (aa_alt == "*") & (aa_ref != "*"), F.lit("stopgain"))
-              .when(snv & (aa_ref == "*") & (aa_alt != "*"), F.lit("stoploss"))
-              .when(snv, F.lit("nonsynonymous SNV"))
-              .otherwise(indel_effect))
-    # An inserted allele follows its base on the plus strand and precedes it on the minus strand.
-    first = F.when(ins & ~plus, off - 1).otherwise(off)
-    span = F.concat_ws("_", off.cast("string"),
-                       F.when(F.length("ref") > 1, (off + F.length("ref") - 1).cast("string")))
-    cdna = (F.when(snv, F.concat(F.lit("c."), ref_c, off.cast("string"), alt_c))
-            .when(ins, F.concat(F.lit("c."), first.cast("string"), F.lit("_"), (first + 1).cast("string"),
-                                F.lit("ins"), alt_c))
-            .when(dele, F.concat(F.lit("c."), span, F.lit("del")))
-            .otherwise(F.concat(F.lit("c."), span, F.lit("delins"), alt_c)))
-    protein = F.when(snv, F.concat(F.lit("p."), aa_ref, codon_no.cast("string"), aa_alt)).otherwise(
-        F.concat(F.lit("p."), (F.floor((first - 1) / 3) + 1).cast("string"),
-                 F.when(frameshift_len % 3 != 0, F.lit("fs")).when(ins, F.lit("ins"))
-                 .when(dele, F.lit("del")).otherwise(F.lit("delins"))))
-    change = F.concat_ws(":", F.col("r_gene"), F.col("r_transcript_id"),
-                         F.concat(F.lit("exon"), exon_no.cast("string")), cdna, protein)
-    return p.select("chrom", "start", "end", "ref", "alt", F.col("r_transcript_id").alias("transcript_id"),
-                    F.col("r_gene").alias("gene"), effect.alias("exonic_func"), change.alias("aa_change"))
-
-
-def annotate_coding_effect(alleles: DataFrame, transcripts: DataFrame,
-                           bin_size: int = 10_000) -> DataFrame:
-    """Adds ``exonic_func`` (most severe effect) and ``aa_change`` (all transcripts, comma-joined)."""
-    ident = ["chrom", "start", "end", "ref", "alt"]
-    return alleles.join(coding_effect_by_identity(alleles, transcripts, bin_size), ident, "left")
-
-
-def coding_effect_by_identity(alleles: DataFrame, transcripts: DataFrame,
-                              bin_size: int = 10_000, distinct_input: bool = False) -> DataFrame:
-    """Most severe ``exonic_func`` and all ``aa_change`` values per allele identity."""
-    changes = coding_changes(alleles, transcripts, bin_size, distinct_input)
-    ident = ["chrom", "start", "end", "ref", "alt"]
-    per = changes.groupBy(*ident).agg(
-        F.min(F.struct(_order_index(EFFECT_ORDER, F.col("exonic_func")).alias("o"),
-                       F.col("exonic_func").alias("f"))).alias("_worst"),
-        F.array_sort(F.collect_set("aa_change")).alias("_changes"))
-    return per.select(*ident, F.col("_worst.f").alias("exonic_func"),
-                      F.array_join("_changes", ",").alias("aa_change"))

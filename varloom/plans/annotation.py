@@ -19,6 +19,7 @@ from varloom.functions.alleles import IDENTITY, canonical_chrom, is_skippable_al
 from varloom.functions.genotypes import row_genotype_alleles
 from varloom.operators import annotate as ann
 from varloom.operators import genes
+from varloom.operators.coding import coding_effect_by_identity
 from varloom.operators.intervals import overlap_by_locus, overlap_pairs
 from varloom.plans.sizing import broadcast_if_small
 from varloom.session import reliable_checkpoint
@@ -112,7 +113,7 @@ def annotate_identities(ids: DataFrame, hits: DataFrame, clinvar: DataFrame, reg
     locus = ["chrom", "start", "end"]
     loci = reliable_checkpoint(ids.select(*locus).distinct())
     context = genes.gene_context_by_locus(loci, transcripts, protocol.splice_distance, protocol.flank)
-    coding = genes.coding_effect_by_identity(ids, transcripts, distinct_input=True)
+    coding = coding_effect_by_identity(ids, transcripts, distinct_input=True)
     combined = ann.combine_hits(ids, hits, protocol.hit_databases, missing=MISSING,
                                 distinct_input=True)
     combined = combined.select(*IDENTITY, *[F.coalesce(F.col(f"`{d}`"), F.lit(MISSING)).alias(HIT_COLUMN_NAMES.get(d, d))
