@@ -12,7 +12,8 @@ from varloom.jobs import sql_fragments as q
 from varloom.jobs.common import table
 from varloom.operators import annotate as ann
 from varloom.operators.reshape import vcf_alleles
-from varloom.sinks.tables import ClinvarStore, fresh_path
+from varloom.session import fresh_path
+from varloom.sinks.tables import ClinvarStore
 from varloom.sources import databases as dbs
 
 log = logging.getLogger(__name__)

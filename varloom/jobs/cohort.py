@@ -13,7 +13,7 @@ from varloom.jobs.common import report_and_samples, report_rows, table
 from varloom.operators import cohort as coh
 from varloom.operators import ordering, reshape, sparse
 from varloom.operators import filters as flt
-from varloom.sinks.tables import fresh_path
+from varloom.session import fresh_path
 from varloom.sources import databases as dbs
 from varloom.sources.samples import header_samples, role_members
 

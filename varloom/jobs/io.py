@@ -18,7 +18,7 @@ from varloom.jobs.common import REPORT_ROW_COLS, report_and_samples, table
 from varloom.operators import filters as flt
 from varloom.operators import ordering, reshape
 from varloom.plans.layouts import arrange_report as arrange
-from varloom.session import reliable_checkpoint
+from varloom.session import fresh_path, reliable_checkpoint
 from varloom.sinks import tables as sinks
 from varloom.sources import databases as dbs
 from varloom.sources.samples import FIXED_VCF_FIELDS, header_samples, sample_index
@@ -37,8 +37,8 @@ def load_vcf(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     samples = header_samples(table(spark, data_dir, "vcf_header"))
     sites, quarantine = parse_records(table(spark, data_dir, "vcf_records"), samples)
-    sites_path = sinks.fresh_path(spark, "vcf_sites")
-    quarantine_path = sinks.fresh_path(spark, "vcf_quarantine")
+    sites_path = fresh_path(spark, "vcf_sites")
+    quarantine_path = fresh_path(spark, "vcf_quarantine")
     sites.select(*SITE_COLS).write.parquet(sites_path)
     quarantine.write.parquet(quarantine_path)
     log.info("sites written to %s, quarantine to %s", sites_path, quarantine_path)
@@ -50,7 +50,7 @@ def write_report(spark: SparkSession, data_dir: str, fmt: str = "tsv") -> DataFr
     report = flt.best_candidates(table(spark, data_dir, "variant_report"))
     cols = REPORT_ROW_COLS + ["func", "exonic_func", "clnsig", "filter"]
     out = reshape.add_variant_key(report.select(*cols))
-    path = sinks.fresh_path(spark, "report")
+    path = fresh_path(spark, "report")
     sinks.write_report(out, path, fmt=fmt)
     schema = ("row_no long, chrom string, start long, `end` long, ref string, obs string, "
               "gene string, func string, exonic_func string, clnsig string, filter string, "
@@ -62,7 +62,7 @@ def write_per_sample_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """One carrier report per sample, written partitioned by ``sample_id`` and read back."""
     df, samples = report_and_samples(spark, data_dir)
     long = reshape.split_by_sample(df, samples, extra=("chrom", "start", "end", "ref", "obs", "gene"))
-    path = sinks.fresh_path(spark, "per_sample")
+    path = fresh_path(spark, "per_sample")
     sinks.write_per_sample(long, path)
     # The schema is given, or ids made of digits would come back as numbers.
     back = spark.read.schema(long.schema).parquet(path)
@@ -93,7 +93,7 @@ def export_sample_vcf(spark: SparkSession, data_dir: str, sample: str = "F01-1")
     header = table(spark, data_dir, "vcf_header")
     samples = header_samples(header)
     lines = sample_vcf_lines(header, table(spark, data_dir, "vcf_records"), samples, sample)
-    path = sinks.fresh_path(spark, f"vcf_{sample}")
+    path = fresh_path(spark, f"vcf_{sample}")
     sinks.write_vcf_text(lines, path)
     return lines
 
@@ -102,7 +102,7 @@ def write_variant_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw site list converted to headerless, normalised variant-list text with scores."""
     sites, short = dbs.import_site_list(table(spark, data_dir, "site_lines"))
     variants = reliable_checkpoint(dbs.site_variant_list(sites))
-    path = sinks.fresh_path(spark, "variant_list")
+    path = fresh_path(spark, "variant_list")
     sinks.write_variant_list(variants, path)
     return variants
 
@@ -116,7 +116,7 @@ def import_site_list_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_annotation_db(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current clinical database laid out by chromosome and position, with bin summary."""
     current = dbs.latest_release(dbs.build_clinvar_db(table(spark, data_dir, "clinvar_records")))
-    path = sinks.fresh_path(spark, "clinvar_published")
+    path = fresh_path(spark, "clinvar_published")
     database = current.select("chrom", "start", "end", "ref", "alt", "release", "clnsig")
     table_path, _ = sinks.publish_annotation_db(database, path)
     return spark.read.schema(database.schema).parquet(table_path).select("chrom", "start", "end", "ref", "alt", "release",

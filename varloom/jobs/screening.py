@@ -19,11 +19,10 @@ from varloom.operators.genes import gene_context_by_locus
 from varloom.operators.reshape import normalize_alleles, split_alleles, vcf_alleles
 from varloom.plans.profiles import CASE_CONTROL_HG19, FAMILY_HG19, TWIN_HG19
 from varloom.plans.reports import ALL, BEST, SPLICE
-from varloom.session import reliable_checkpoint
+from varloom.session import fresh_path, reliable_checkpoint
 from varloom.sources import databases as dbs
 from varloom.sources.samples import header_samples, role_members, sequenced_trios
 from varloom.sources.variant_list import read_variant_list as parse_variant_list
-from varloom.sinks.tables import fresh_path
 
 TRIO_REPORT_GROUPS = [(model, tier) for model in ("de_novo", "recessive", "compound_het")
                       for tier in (ALL, SPLICE, BEST)] + [("dominant", SPLICE), ("dominant", BEST), ("clinvar", ALL)]

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from varloom.jobs.common import is_directory, table
-from varloom.sinks.tables import fresh_path
+from varloom.session import fresh_path
 from varloom.sources.samples import header_samples
 from varloom.streaming import ingest
 

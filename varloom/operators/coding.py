@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from varloom.functions.alleles import EMPTY_ALLELE, IDENTITY, canonical_chrom
+from varloom.functions.values import null_if_empty
 from varloom.operators.intervals import overlap_pairs
 
 # The standard genetic code: residues of the codons TTT, TTC, TTA, TTG, TCT, ... GGG, bases in the order T, C, A, G.
@@ -170,7 +171,8 @@ def coding_effect_by_identity(alleles: DataFrame, transcripts: DataFrame,
     change = F.concat_ws(":", "gene", "transcript_id", F.concat(F.lit("exon"), F.col("exon").cast("string")), "cdna_change", "protein_change")
     return (coding_changes(alleles, transcripts, bin_size, distinct_input).groupBy(*IDENTITY)
             .agg(F.min_by("effect", severity).alias("exonic_func"),
-                 F.array_join(F.array_sort(F.collect_set(F.when(F.col("cdna_change").isNotNull(), change))), ",").alias("aa_change")))
+                 null_if_empty(F.array_join(F.array_sort(F.collect_set(F.when(F.col("cdna_change").isNotNull(), change))), ","))
+                 .alias("aa_change")))
 
 
 def annotate_coding_effect(alleles: DataFrame, transcripts: DataFrame, bin_size: int = 10_000) -> DataFrame:

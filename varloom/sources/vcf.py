@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from varloom.functions.alleles import canonical_chrom
 from varloom.functions.genotypes import allele_numbers, is_phased
+from varloom.sources.lines import numbered_lines
 from varloom.sources.samples import samples_from_chrom_line
 
 
@@ -69,19 +70,13 @@ def parse_records(records: DataFrame, samples: Sequence[str]) -> tuple[DataFrame
     return sites, quarantine
 
 
-def records_from_text(lines: DataFrame, line_col: str = "value") -> DataFrame:
-    """VCF data lines (``#`` lines dropped) split into the fixed fields and raw calls.
-
-    ``line_no`` is taken at the scan from the input partition and the row's
-    position in it (``monotonically_increasing_id``), so it follows file order
-    and survives later shuffles; the scan's partitioning is fixed by the
-    files, so a retried task gives the same numbers.
-    """
-    data = lines.filter(~F.col(line_col).startswith("#"))
-    fields = F.split(F.regexp_replace(F.col(line_col), r"\r$", ""), "\t", -1)
+def records_from_text(lines: DataFrame) -> DataFrame:
+    """VCF data lines of ``lines(line_no, text)`` split into the fixed fields and raw calls; ``#`` lines are dropped."""
+    data = lines.filter(~F.col("text").startswith("#"))
+    fields = F.split(F.regexp_replace("text", r"\r$", ""), "\t", -1)
     qual = F.get(fields, 5)
     return data.select(
-        F.monotonically_increasing_id().alias("line_no"),
+        "line_no",
         F.get(fields, 0).alias("chrom"),
         F.get(fields, 1).try_cast("long").alias("pos"),
         F.get(fields, 2).alias("vid"),
@@ -95,27 +90,24 @@ def records_from_text(lines: DataFrame, line_col: str = "value") -> DataFrame:
     )
 
 
-def read_vcf(spark: SparkSession, path: str, min_partitions: int | None = None
-             ) -> tuple[DataFrame, DataFrame, list[str]]:
+def read_vcf(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame, list[str]]:
     """Load plain or gzipped VCF text; returns ``(sites, quarantine, samples)``.
 
     Only the ``#CHROM`` line reaches the driver. ``path`` may be a folder or a
     glob of several files with the same header (a cohort split by chromosome
-    or region). Gzip is not splittable, so each gzipped file is read by one
-    task: give a large cohort as many files, and set ``min_partitions`` to
-    spread the parsing after the scan.
+    or region); ``line_no`` counts their lines in the order of the files.
+    Gzip is not splittable, so each gzipped file is read by one task: give a
+    large cohort as many files. The numbered lines are stored, so what follows
+    is spread over all tasks.
     """
-    lines = spark.read.text(path)
-    header = lines.filter(F.col("value").startswith("#CHROM")).distinct().limit(2).collect()
+    lines = numbered_lines(spark, path)
+    header = lines.filter(F.col("text").startswith("#CHROM")).select("text").distinct().limit(2).collect()
     if not header:
         raise ValueError(f"no #CHROM header line in {path}")
     if len(header) > 1:
         raise ValueError(f"the files of {path} list different samples, or the same in another order")
     samples = samples_from_chrom_line(header[0][0])
-    records = records_from_text(lines)
-    if min_partitions:
-        records = records.repartition(min_partitions)
-    sites, quarantine = parse_records(records, samples)
+    sites, quarantine = parse_records(records_from_text(lines), samples)
     return sites, quarantine, samples
 
 
