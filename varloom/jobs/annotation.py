@@ -29,7 +29,7 @@ def _alleles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dbs.read_hits(table(spark, data_dir, "annotation_hits"))
+    return table(spark, data_dir, "annotation_hits")
 
 
 def annotate_exact(spark: SparkSession, data_dir: str, db: str = "gnomad312_genome") -> DataFrame:
@@ -102,10 +102,9 @@ def upsert_clinvar_releases(spark: SparkSession, data_dir: str, path: str | None
 # as views under their names; tests compare the two.
 
 _ALLELES = q.vcf_alleles_cte()
-_HITS = ("hits AS (SELECT * FROM annotation_hits WHERE NOT ends_with(source_file, '_filtered') "
-         "AND NOT ends_with(source_file, '.log'))")
-_LAST = ("last AS (SELECT db, chrom, start, \"end\", ref, obs, CASE WHEN value = '' THEN NULL ELSE value END "
-         "AS value FROM (SELECT *, row_number() OVER (PARTITION BY db, chrom, start, \"end\", ref, obs "
+_HITS = "hits AS (SELECT * FROM annotation_hits)"
+_LAST = ("last AS (SELECT db, chrom, start, \"end\", ref, obs, value "
+         "FROM (SELECT *, row_number() OVER (PARTITION BY db, chrom, start, \"end\", ref, obs "
          "ORDER BY line_no DESC) AS rn FROM hits) WHERE rn = 1)")
 _ALLELE_COLS = "a.line_no, a.alt_index, a.chrom, a.start, a.\"end\", a.ref, a.alt"
 ANNOTATE_EXACT_SQL = (

@@ -248,8 +248,7 @@ def reconcile_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     from varloom.operators.annotate import reconcile_tables as run
     keys = ["chrom", "start", "end", "ref", "obs"]
     report = table(spark, data_dir, "variant_report").withColumn("chrom", canonical_chrom("chrom"))
-    hits = dbs.read_hits(table(spark, data_dir, "annotation_hits")).withColumn(
-        "chrom", canonical_chrom("chrom"))
+    hits = table(spark, data_dir, "annotation_hits").withColumn("chrom", canonical_chrom("chrom"))
     return run(report, hits, keys, ("report", "hits"))
 
 
@@ -425,8 +424,7 @@ IMPORT_SITE_LIST_SQL = (
     "TRY_CAST(f[2] AS BIGINT) AS pos, f[3] AS id, f[4] AS ref, f[5] AS alt, f[6] AS score FROM t WHERE len(f) >= 6")
 RECONCILE_TABLES_SQL = (
     f"WITH a AS (SELECT {q.canon_chrom()} AS chrom, start, \"end\", ref, obs FROM variant_report), "
-    f"b AS (SELECT {q.canon_chrom()} AS chrom, start, \"end\", ref, obs FROM annotation_hits "
-    "WHERE NOT ends_with(source_file, '_filtered') AND NOT ends_with(source_file, '.log')), "
+    f"b AS (SELECT {q.canon_chrom()} AS chrom, start, \"end\", ref, obs FROM annotation_hits), "
     "ka AS (SELECT DISTINCT * FROM a), kb AS (SELECT DISTINCT * FROM b) "
     "SELECT 'report' AS side, (SELECT count(*) FROM a) AS n_rows, (SELECT count(*) FROM ka) AS n_keys, "
     "(SELECT count(*) FROM (SELECT * FROM ka EXCEPT SELECT * FROM kb)) AS n_unmatched "

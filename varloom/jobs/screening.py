@@ -86,7 +86,7 @@ def extra_sample_report(spark: SparkSession, data_dir: str, extra: Sequence[str]
         role_members(pedigree, "control", samples, group))
     columns = ["alt_index", *IDENTITY]
     carried = coh.carriers_long(_alleles_with_calls(lines), samples, extra, "line_no", columns)
-    hits = dbs.read_hits(table(spark, data_dir, "annotation_hits"))
+    hits = table(spark, data_dir, "annotation_hits")
     clinical = dbs.latest_release(dbs.build_clinvar_db(table(spark, data_dir, "clinvar_records")))
     known = annotate.annotate_hits(carried, hits, "gnomad312_genome", "gnomad312_genome")
     return (annotate.annotate_exact(known, clinical, ["clnsig"])
@@ -110,7 +110,7 @@ def case_control_counts(spark: SparkSession, data_dir: str, group: str = "CC1")
     shared = reliable_checkpoint(per_case.groupBy(*IDENTITY).agg(
         F.collect_list(F.struct("sample_id", "n")).alias("carriers")).filter(F.size("carriers") == len(cases)))
     limits = CASE_CONTROL_DATABASE_LIMITS
-    hits = dbs.read_hits(table(spark, data_dir, "annotation_hits"))
+    hits = table(spark, data_dir, "annotation_hits")
     rare = annotate.combine_hits(shared, hits, list(limits), distinct_input=True).filter(rare_condition(limits)).select(*IDENTITY)
     context = gene_context_by_locus(shared.select("chrom", "start", "end").distinct(), table(spark, data_dir, "transcripts"))
     functional = context.filter(F.col("func").isin(CODING_OR_SPLICING)).select("chrom", "start", "end")

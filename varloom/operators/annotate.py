@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.alleles import IDENTITY, canonical_chrom
+from varloom.functions.alleles import IDENTITY, REPORT_IDENTITY, canonical_chrom
 from varloom.operators.intervals import DEFAULT_BIN, overlap_collect
-from varloom.sources.databases import dedupe_hits
+from varloom.plans.sizing import broadcast_limit, fits_broadcast
 
+# Bits of one bitmap row.
+BITMAP_BITS = 32768
 # Region tracks that are not gene panels.
 NON_PANEL_TRACKS = ("conserved_elements", "segmental_dups")
 # Region tracks that are gene panels, in report order.
@@ -24,7 +26,7 @@ GENE_PANELS = ("epilepsy_genes", "intellectual_disability_genes", "cerebral_pals
                "steroid_genes", "asd_burden_panel", "asd_large_panel")
 
 
-def _with_bases(regions: DataFrame) -> DataFrame:
+def with_bases(regions: DataFrame) -> DataFrame:
     """Regions that hold a base; an empty one overlaps nothing."""
     return regions.filter(F.col("start") <= F.col("end"))
 
@@ -42,17 +44,40 @@ def annotate_exact(variants: DataFrame, db: DataFrame, cols: Sequence[str],
     return variants.join(right, list(on), "left")
 
 
+def _bit(columns: Sequence[str], bits: int) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(bits))
+
+
+def seen_hits(hits: DataFrame, alleles: DataFrame) -> DataFrame:
+    """``hits`` without nearly all those whose identity is not among ``alleles``; none of the others is lost.
+
+    A hit database can be far larger than the cohort. Each allele sets one bit
+    of a bitmap, and a hit stays if its bit is set, so that only hits that may
+    be wanted are shuffled. The bitmap takes two bytes for each allele and
+    never more than the broadcast limit. Small databases are left as they are.
+    """
+    if fits_broadcast(hits):
+        return hits
+    bits = min(alleles.count() * 16 + BITMAP_BITS, broadcast_limit(hits) * 8) // BITMAP_BITS * BITMAP_BITS
+    at = _bit(IDENTITY, bits)
+    bitmaps = alleles.groupBy(F.floor(at / BITMAP_BITS).alias("_part")).agg(F.bitmap_construct_agg(at % BITMAP_BITS).alias("_bits"))
+    place = _bit(REPORT_IDENTITY, bits)
+    byte = F.substring("_bits", (F.col("_place") / 8).cast("int") + 1, F.lit(1))
+    marked = hits.withColumns({"_part": F.floor(place / BITMAP_BITS), "_place": (place % BITMAP_BITS).cast("int")})
+    seen = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.col("_place") % 8) == 1
+    return marked.join(F.broadcast(bitmaps), "_part").filter(seen).select(*hits.columns)
+
+
 def latest_hit_values(hits: DataFrame, db_name: str, value_name: str | None = None) -> DataFrame:
     """One row per identity of database ``db_name``: the value of its last line."""
-    one = dedupe_hits(hits.filter(F.col("db") == db_name))
-    return one.select(F.col("chrom"), "start", "end", "ref", F.col("obs").alias("alt"),
-                      F.col("value").alias(value_name or db_name))
+    last = hits.filter(F.col("db") == db_name).groupBy(*REPORT_IDENTITY).agg(F.max_by("value", "line_no").alias(value_name or db_name))
+    return last.withColumnRenamed("obs", "alt")
 
 
 def annotate_hits(variants: DataFrame, hits: DataFrame, db_name: str,
                   value_name: str = "value") -> DataFrame:
     """Attach the last hit value of one database by identity (alternate allele = ``obs``)."""
-    return annotate_exact(variants, latest_hit_values(hits, db_name, value_name), [value_name])
+    return annotate_exact(variants, latest_hit_values(seen_hits(hits, variants), db_name, value_name), [value_name])
 
 
 def annotate_regions(variants: DataFrame, regions: DataFrame, track: str | None = None,
@@ -60,7 +85,7 @@ def annotate_regions(variants: DataFrame, regions: DataFrame, track: str | None
                      bin_size: int = DEFAULT_BIN) -> DataFrame:
     """Sorted distinct names of overlapping regions (of one track when given); null if none."""
     r = regions if track is None else regions.filter(F.col("track") == track)
-    return overlap_collect(variants, _with_bases(r), {out: value}, bin_size)
+    return overlap_collect(variants, with_bases(r), {out: value}, bin_size)
 
 
 def annotate_panels(variants: DataFrame, regions: DataFrame, panels: Sequence[str] | None = None,
@@ -74,7 +99,7 @@ def annotate_panels(variants: DataFrame, regions: DataFrame, panels: Sequence[st
         r = regions.filter(~F.col("track").isin(list(NON_PANEL_TRACKS)))
     else:
         r = regions.filter(F.col("track").isin(list(panels)))
-    return overlap_collect(variants, _with_bases(r), {out: "track"}, bin_size)
+    return overlap_collect(variants, with_bases(r), {out: "track"}, bin_size)
 
 
 def annotate_panel_flags(variants: DataFrame, regions: DataFrame, panels: Sequence[str],
@@ -97,23 +122,21 @@ def annotate_region_scores(variants: DataFrame, scores: DataFrame,
 
 
 def combine_hits(variants: DataFrame, hits: DataFrame, dbs: Sequence[str],
-                 on: Sequence[str] = tuple(IDENTITY), missing: str = "",
-                 distinct_input: bool = False) -> DataFrame:
+                 missing: str = "", distinct_input: bool = False) -> DataFrame:
     """One row per distinct identity with a column per database, in sorted name order.
 
-    Hits are reduced to the last line per database and identity, pivoted over
-    the known database names (no extra pass to find them), and left-joined to
-    the distinct identities. An unmatched database gives ``missing``;
+    One aggregate by identity finds the last line of every database, so hits
+    are shuffled once, in the way that the join to the distinct identities needs. An unmatched database gives ``missing``;
     a matching line without a value gives null.
     """
     dbs = sorted(dbs)
-    ids = variants.select(*on)
+    ids = variants.select(*IDENTITY)
     ids = ids if distinct_input else ids.distinct()
-    last = dedupe_hits(hits.filter(F.col("db").isin(dbs)))
-    last = last.withColumnRenamed("obs", "alt") if "alt" in on else last
-    wide = last.groupBy(*on).pivot("db", dbs).agg(F.first(F.struct("value")))
-    joined = ids.join(wide, list(on), "left")
-    return joined.select(*on, *[
+    lasts = [F.max_by(F.struct("value"), F.when(F.col("db") == db, F.col("line_no"))).alias(db) for db in dbs]
+    wide = (seen_hits(hits.filter(F.col("db").isin(dbs)), ids).groupBy(*REPORT_IDENTITY).agg(*lasts)
+            .withColumnRenamed("obs", "alt"))
+    joined = ids.join(wide, IDENTITY, "left")
+    return joined.select(*IDENTITY, *[
         F.when(F.col(f"`{d}`").isNull(), F.lit(missing)).otherwise(F.col(f"`{d}`")["value"]).alias(d) for d in dbs])
 
 

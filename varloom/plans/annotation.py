@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from varloom.functions.alleles import IDENTITY, canonical_chrom, is_skippable_alt, normalized_allele
 from varloom.functions.genotypes import row_genotype_alleles
+from varloom.functions.values import null_if_empty
 from varloom.operators import annotate as ann
 from varloom.operators import genes
 from varloom.operators.coding import coding_effect_by_identity
@@ -89,7 +90,7 @@ def region_columns(loci: DataFrame, regions: DataFrame, protocol: Protocol) -> D
     Each output column collects, per locus, the sorted distinct values of the
     pairs that belong to it (``collect_set`` skips the nulls of other tracks).
     """
-    pairs = overlap_pairs(loci, regions.select("chrom", "start", "end", "track", "name"))
+    pairs = overlap_pairs(loci, ann.with_bases(regions).select("chrom", "start", "end", "track", "name"))
     is_panel = ~F.col("r_track").isin(list(ann.NON_PANEL_TRACKS))
     aggs = [F.array_sort(F.collect_set(F.when(F.col("r_track") == track, F.col("r_name"))))
             .alias(column) for column, track in protocol.tracks.items()]
@@ -116,7 +117,7 @@ def annotate_identities(ids: DataFrame, hits: DataFrame, clinvar: DataFrame, reg
     coding = coding_effect_by_identity(ids, transcripts, distinct_input=True)
     combined = ann.combine_hits(ids, hits, protocol.hit_databases, missing=MISSING,
                                 distinct_input=True)
-    combined = combined.select(*IDENTITY, *[F.coalesce(F.col(f"`{d}`"), F.lit(MISSING)).alias(HIT_COLUMN_NAMES.get(d, d))
+    combined = combined.select(*IDENTITY, *[F.coalesce(null_if_empty(F.col(f"`{d}`")), F.lit(MISSING)).alias(HIT_COLUMN_NAMES.get(d, d))
                                             for d in sorted(protocol.hit_databases)])
     cv = broadcast_if_small(
         clinvar.select(*IDENTITY, "clnalleleid", "clndn", "clndisdb", "clnrevstat", "clnsig"))
@@ -155,7 +156,6 @@ def annotate_vcf(records: DataFrame, samples: Sequence[str], hits: DataFrame,
     # lineage so each source scans a small stored table.
     ids = reliable_checkpoint(rows.select(*IDENTITY).distinct())
     clinvar = dbs.latest_release(dbs.build_clinvar_db(clinvar_records))
-    annotation = annotate_identities(ids, dbs.read_hits(hits) if "source_file" in hits.columns else hits,
-                                     clinvar, regions, scores, transcripts, protocol)
+    annotation = annotate_identities(ids, hits, clinvar, regions, scores, transcripts, protocol)
     report = rows.join(annotation, IDENTITY, "left").withColumnRenamed("alt", "obs")
     return arrange_report(report, protocol.layout)
