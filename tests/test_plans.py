@@ -2,7 +2,8 @@
 
 import pytest
 
-from varloom.jobs import annotation, cohort, inheritance
+from varloom.jobs import annotation, cohort, inheritance, reports
+from varloom.plans.sizing import LIMIT_CONF
 
 
 def _plan(df):
@@ -78,3 +79,14 @@ def test_checkpoint_folder_rules():
     local = _Session("local[4]")
     made = ensure_checkpoint_dir(local)
     assert made and local.conf.get("spark.checkpoint.dir") == made
+
+
+@pytest.mark.parametrize("job", [reports.trio_report, reports.couple_report, cohort.clinvar_carrier_screen])
+def test_small_sides_are_broadcast_by_their_own_size(spark, sf001, job):
+    """The estimate for the few genes or alleles follows the whole input; their stored rows fit the limit."""
+    spark.conf.set(LIMIT_CONF, "100000")
+    try:
+        plan = _plan(job(spark, sf001)).split("Initial Plan")[-1]
+    finally:
+        spark.conf.unset(LIMIT_CONF)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

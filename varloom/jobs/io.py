@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.functions.genotypes import has_nonref_allele
@@ -21,6 +21,7 @@ from varloom.plans.layouts import arrange_report as arrange
 from varloom.session import fresh_path, reliable_checkpoint
 from varloom.sinks import tables as sinks
 from varloom.sources import databases as dbs
+from varloom.sources.lines import numbered_lines
 from varloom.sources.samples import FIXED_VCF_FIELDS, header_samples, sample_index
 from varloom.sources.vcf import parse_records
 
@@ -98,6 +99,41 @@ def export_sample_vcf(spark: SparkSession, data_dir: str, sample: str = "F01-1")
     return lines
 
 
+def plain_decimal(number: Column) -> Column:
+    """The shortest decimal without exponent that gives the same number; ``.`` if it is null or not finite."""
+    shortest = number.cast("string")
+    plain = F.regexp_replace(shortest.try_cast("decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return F.when(F.abs(number) < float("inf"), F.coalesce(plain, shortest)).otherwise(".")
+
+
+def split_cohort_vcf(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """One VCF per sample, with its own header and the lines where it varies, written in one pass over the cohort.
+
+    Lines whose number of calls is not that of the samples are in no VCF; they
+    are written to a folder of their own. Returns the numbered lines of all VCFs.
+    """
+    header, records = table(spark, data_dir, "vcf_header"), table(spark, data_dir, "vcf_records")
+    samples = header_samples(header)
+    path = path or fresh_path(spark, "sample-vcfs")
+    fits = F.coalesce(F.size("calls") == len(samples), F.lit(False))
+    records.filter(~fits).write.parquet(f"{path}-rejected")
+
+    ids = F.array(*map(F.lit, samples))
+    heads = header.filter(F.col("text").startswith("##")).select(
+        F.explode(ids).alias("sample_id"), F.lit(0).alias("part"), F.col("line_no").cast("long").alias("place"), "text")
+    names = spark.range(1).select(F.explode(ids).alias("sample_id")).select(
+        "sample_id", F.lit(1).alias("part"), F.lit(0).cast("long").alias("place"),
+        F.concat_ws("\t", *map(F.lit, FIXED_VCF_FIELDS), "sample_id").alias("text"))
+    site = F.concat_ws("\t", "chrom", F.col("pos").cast("string"), "vid", "ref", "alt", plain_decimal(F.col("qual")), "filter", "info", "format")
+    varying = F.filter(F.arrays_zip(ids.alias("sample_id"), F.col("calls").alias("call")),
+                       lambda each: F.coalesce(has_nonref_allele(each["call"]), F.lit(False)))
+    sites = records.filter(fits).select("line_no", site.alias("site"), F.inline(varying)).select(
+        "sample_id", F.lit(2).alias("part"), F.col("line_no").cast("long").alias("place"), F.concat_ws("\t", "site", "call").alias("text"))
+    sinks.write_sample_vcfs(heads.unionByName(names).unionByName(sites), path)
+    lines = numbered_lines(spark, path, parts=True)
+    return lines.select(F.regexp_replace("source_file", "^sample_id=", "").alias("sample_id"), F.col("file_line").alias("seq"), "text")
+
+
 def write_variant_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw site list converted to headerless, normalised variant-list text with scores."""
     sites, short = dbs.import_site_list(table(spark, data_dir, "site_lines"))

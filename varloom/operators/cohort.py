@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.plans.sizing import broadcast_if_small
+from varloom.plans.sizing import broadcast_measured
 from varloom.functions.alleles import IDENTITY, variant_key
 from varloom.functions.genotypes import (call_state, genotype_alleles, row_genotype_alleles,
                                          state_is_absent, state_is_carrier, state_is_het)
@@ -133,7 +133,7 @@ def clinvar_carrier_screen(alleles: DataFrame, samples: Sequence[str], clinvar:
     exploded only on matching lines.
     """
     patho = clinvar.filter(is_pathogenic("clnsig")).select(*IDENTITY, "clnsig")
-    hit = alleles.join(broadcast_if_small(patho), IDENTITY, "inner")
+    hit = alleles.join(broadcast_measured(patho), IDENTITY, "inner")
     ids = F.array(*[F.lit(s) for s in samples])
     long = hit.select(*IDENTITY, "clnsig", "alt_index", F.posexplode("calls").alias("_i", "_c"))
     carriers = long.filter(state_is_carrier(call_state(F.col("_c"), F.col("alt_index"))))

@@ -18,7 +18,7 @@ from varloom.functions.values import is_pathogenic
 from varloom.operators.cohort import carriers_long
 from varloom.operators.filters import best_condition
 from varloom.plans.profiles import HG38, Profile
-from varloom.plans.sizing import broadcast_if_small
+from varloom.plans.sizing import broadcast_measured
 from varloom.sources.samples import sample_index
 
 AUTOSOMES = tuple(str(n) for n in range(1, 23))
@@ -126,7 +126,7 @@ def carriers_of(alleles: DataFrame, samples: Sequence[str], chosen: DataFrame) -
     """
     values = [c for c in chosen.columns if c not in IDENTITY]
     ids = F.array(*map(F.lit, samples))
-    each = (alleles.join(broadcast_if_small(chosen), IDENTITY)
+    each = (alleles.join(broadcast_measured(chosen), IDENTITY)
             .select(*IDENTITY, *values, "alt_index", F.posexplode("calls").alias("_place", "_call")))
     carried = each.filter(state_is_carrier(call_state("_call", F.col("alt_index"))))
     return carried.select(F.get(ids, F.col("_place")).alias("sample_id"), *IDENTITY, *values).distinct()

@@ -24,7 +24,7 @@ from varloom.operators.filters import (best_condition, chrom_condition, function
 from varloom.operators.inheritance import (MATERNAL, PATERNAL, _affected_states, affected_calls,
                                            couple_origin, genes_with_origins, trio_origin,
                                            with_role_states)
-from varloom.plans.sizing import broadcast_if_small
+from varloom.plans.sizing import broadcast_measured
 from varloom.plans.profiles import (CASE_CONTROL_HG38, COUPLE, HG38, SPLICE_CLASSES, TWIN,
                                     Profile)
 from varloom.session import reliable_checkpoint
@@ -44,7 +44,7 @@ def _explode_labels(df: DataFrame, labels: Sequence[Column]) -> DataFrame:
 
 def _gene_flag(tagged: DataFrame, origins: Sequence[str], flag: Column | None, name: str) -> DataFrame:
     # Broadcast if small, so the report's rows are not shuffled by gene.
-    genes = broadcast_if_small(genes_with_origins(tagged, origins, flag).withColumn(name, F.lit(True)))
+    genes = broadcast_measured(genes_with_origins(tagged, origins, flag).withColumn(name, F.lit(True)))
     return (tagged.join(genes, "gene", "left")
             .withColumn(name, F.coalesce(F.col(name), F.lit(False))))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from varloom.session import stored
+
 LIMIT_CONF = "varloom.broadcast.maxBytes"
 DEFAULT_LIMIT = 256 * 1024 * 1024
 DEFAULT_INFLATION = 8
@@ -34,3 +36,12 @@ def fits_broadcast(df: DataFrame, inflation: int = DEFAULT_INFLATION) -> bool:
 def broadcast_if_small(df: DataFrame, inflation: int = DEFAULT_INFLATION) -> DataFrame:
     """``broadcast(df)`` when its checked size fits, else ``df`` unchanged."""
     return F.broadcast(df) if fits_broadcast(df, inflation) else df
+
+
+def broadcast_measured(df: DataFrame) -> DataFrame:
+    """``broadcast(df)`` if its rows fit, for small results of large inputs.
+
+    The estimate for an aggregate or a filter grows with its input. Where it is
+    over the limit, the rows are stored and their own size decides.
+    """
+    return F.broadcast(df) if fits_broadcast(df) else broadcast_if_small(stored(df, "small-side"))

@@ -93,6 +93,17 @@ def write_vcf_text(lines: DataFrame, path: str, order_col: str = "seq") -> None:
      .select("text").write.text(path))
 
 
+def write_sample_vcfs(lines: DataFrame, path: str) -> None:
+    """Write ``lines(sample_id, part, place, text)`` as one VCF per sample: ``sample_id=<id>/part-*``.
+
+    As in :func:`write_vcf_text`, a sample's part files in name order are its
+    VCF. All samples are written in one pass; a large one is split over tasks.
+    """
+    order = ("sample_id", "part", "place")
+    (lines.repartitionByRange(*order).sortWithinPartitions(*order).select("sample_id", "text")
+     .write.partitionBy("sample_id").text(path))
+
+
 def read_vcf_parts(spark: SparkSession, path: str) -> list[str]:
     """The part files of a folder written by :func:`write_vcf_text`, in file order."""
     fs, jvm_path = hadoop_path(spark, path)
