@@ -54,16 +54,20 @@ class FragmentEncoder:
         cuts = cutting_spaces(tokenizer_json)
         if cuts != ASCII_SPACE:
             raise ValueError("the vocabulary joins white space to other characters")
-        self.known: dict[bytes, tuple[str, str]] = {}
+        # The ids of every fragment met, and what those decode to that does not decode to itself.
+        self.known: dict[bytes, bytes] = {}
+        self.changed: dict[bytes, bytes] = {}
 
     def _learn(self, fragments: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
+            self.changed.clear()
         new = list(fragments.difference(self.known))
         codes = self.tokenizer.encode_batch_fast([fragment.decode() for fragment in new], add_special_tokens=False)
         ids = [code.ids for code in codes]
-        self.known.update(zip(new, zip((" ".join(map(str, numbers)) for numbers in ids),
-                                       self.tokenizer.decode_batch(ids, skip_special_tokens=False))))
+        self.known.update(zip(new, (" ".join(map(str, numbers)).encode() for numbers in ids)))
+        decoded = map(str.encode, self.tokenizer.decode_batch(ids, skip_special_tokens=False))
+        self.changed.update((fragment, text) for fragment, text in zip(new, decoded) if fragment != text)
 
     def encode(self, texts: list[str]) -> list[tuple[int, str, str]]:
         """Per text: number of tokens, ids joined by spaces, and the decoded text."""
@@ -71,10 +75,10 @@ class FragmentEncoder:
         self._learn(set(chain.from_iterable(cut)))
         coded = []
         for fragments in cut:
-            ids, decoded = zip(*map(self.known.__getitem__, fragments)) if fragments else ((), ())
             # A fragment of characters that the tokenizer drops has no ids.
-            joined = " ".join(filter(None, ids))
-            coded.append((joined.count(" ") + 1 if joined else 0, joined, " ".join(filter(None, decoded))))
+            ids = b" ".join(filter(None, map(self.known.__getitem__, fragments))).decode()
+            decoded = b" ".join(filter(None, map(self.changed.get, fragments, fragments))).decode()
+            coded.append((ids.count(" ") + 1 if ids else 0, ids, decoded))
         return coded
 
 

@@ -1,5 +1,7 @@
 """Shared pieces of the text operators: column functions over whole texts and stored tables."""
 
+import ctypes
+import gc
 import os
 import uuid
 from collections.abc import Callable, Iterator
@@ -18,6 +20,15 @@ TEXTS_AT_ONCE = 256
 RESULTS_AT_ONCE = 2048
 
 
+def _give_back() -> None:
+    """Return a finished task's memory to the system: Spark keeps Python workers, and the next step needs the room."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str) -> Callable[[Column | str], Column]:
     """A column function over text.
 
@@ -29,6 +40,7 @@ def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str
     arrow_type = to_arrow_type(spark_type)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _give_back()
         work = start()
         for batch in batches:
             for first in range(0, len(batch), RESULTS_AT_ONCE):
@@ -36,6 +48,8 @@ def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str
                 for at in range(0, len(piece), TEXTS_AT_ONCE):
                     values += work([text or "" for text in piece.slice(at, TEXTS_AT_ONCE).to_pylist()])
                 yield pa.array(values, arrow_type)
+        work = batch = piece = values = None
+        _give_back()
 
     return F.arrow_udf(run, spark_type)
 
@@ -51,6 +65,8 @@ def text_rows(texts: DataFrame, work: Callable[[Iterator[list[tuple]]], Iterator
         for rows in work(parts):
             if rows:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        parts = rows = None
+        _give_back()
 
     return texts.mapInArrow(run, returns)
 
