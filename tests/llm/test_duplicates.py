@@ -39,6 +39,23 @@ def test_digest_index_goes_on_after_being_opened_again(spark, make_docs, no_docs
     assert again.add(no_docs).count() == 0
 
 
+def test_digest_index_is_opened_under_other_settings(spark):
+    path, rows = new_folder(spark, "index"), [(i, f"text {i}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        DigestIndex(spark, path).add(docs)
+        spark.sql(f"DROP TABLE {DigestIndex(spark, path).table}")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        again = DigestIndex(spark, path)
+        assert again.add(docs.withColumn("doc_id", docs.doc_id + 1000)).where("kept").count() == 0
+        assert again.read().count() == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with pytest.raises(ValueError, match="buckets"):
+        DigestIndex(spark, path, 5)
+
+
 def union_find(nodes, links):
     root = {n: n for n in nodes}
 

@@ -2,8 +2,8 @@
 
 The index is a Parquet table bucketed and sorted by digest. A batch of new
 documents is grouped by digest, anti-joined with the index by sort-merge
-(the index side is neither shuffled nor sorted again), and only the digests
-not seen before are appended.
+(the index side is not shuffled again), and only the digests not seen before
+are appended.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from varloom.llm.texts import documents, new_folder, saved
+from varloom.session import hadoop_path
 
 # Characters that do not count when texts are compared.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -23,20 +24,33 @@ class DigestIndex:
     """Digests of all texts seen so far, stored under ``path``.
 
     Opening a path that already holds an index continues it, also from another
-    session; ``buckets`` must then be the number it was created with. The
-    default is the session's number of shuffle partitions, so a batch grouped
-    by digest is already laid out as the index is.
+    session. The number of buckets is stored beside the index
+    (``<path>-buckets``) when it is made; asking for another one later is an
+    error. The default is the session's number of shuffle partitions, so a
+    batch grouped by digest is already laid out as the index is.
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = self._stored_buckets(buckets)
         self.table = "digests_" + hashlib.md5(path.encode()).hexdigest()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{path}'")
 
+    def _stored_buckets(self, wanted: int | None) -> int:
+        note = f"{self.path}-buckets"
+        files, place = hadoop_path(self.spark, note)
+        if not files.exists(place):
+            number = wanted or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            self.spark.range(number, number + 1, numPartitions=1).write.parquet(note)
+            return number
+        number = self.spark.read.parquet(note).first()[0]
+        if wanted not in (None, number):
+            raise ValueError(f"the index {self.path} has {number} buckets, not {wanted}")
+        return number
+
     def read(self) -> DataFrame:
         return self.spark.table(self.table)
 
@@ -55,9 +69,10 @@ class DigestIndex:
             F.col(id_col).cast("bigint").alias("doc_id"),
             F.unhex(F.sha2(F.translate(text, WHITE_SPACE, ""), 256)).alias("digest"),
             F.length(text).alias("length")), "digests")
-        groups = digests.groupBy("digest").agg(
+        # Stored, so that copies are counted where they are before anything is joined.
+        groups = saved(digests.groupBy("digest").agg(
             F.min(F.struct((-F.col("length")).alias("shorter"), "doc_id"))["doc_id"].alias("keep_id"),
-            F.count(F.lit(1)).alias("group_size"))
+            F.count(F.lit(1)).alias("group_size")), "digest-groups")
         fresh = groups.join(self.read().hint("merge"), "digest", "left_anti")
         (fresh.select("digest", "keep_id").write.format("parquet").mode("append")
             .bucketBy(self.buckets, "digest").sortBy("digest").option("path", self.path).saveAsTable(self.table))
