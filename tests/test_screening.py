@@ -58,8 +58,8 @@ def test_clinical_store_is_reopened_after_a_failed_merge(spark, scratch):
     root = os.path.join(scratch, "clinical")
     assert ClinvarStore(spark, root).read() is None
     ClinvarStore(spark, root).merge(release("20200101", "Benign"))
-    # A version without its success mark is what a failed merge leaves.
-    os.makedirs(os.path.join(root, "v00002"))
+    # A list without its success mark is what a failed merge leaves.
+    os.makedirs(os.path.join(root, "lists", "00002"))
     again = ClinvarStore(spark, root)
     assert again.read().first()["clnsig"] == "Benign"
     for _ in range(2):

@@ -8,21 +8,25 @@ written.
 from __future__ import annotations
 
 import logging
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from varloom.functions.alleles import IDENTITY
 from varloom.functions.genotypes import has_nonref_allele
 from varloom.jobs import sql_fragments as q
 from varloom.jobs.common import REPORT_ROW_COLS, report_and_samples, table
 from varloom.operators import filters as flt
-from varloom.operators import ordering, reshape
+from varloom.operators import annotate, ordering, reshape
 from varloom.plans.layouts import arrange_report as arrange
 from varloom.session import fresh_path, reliable_checkpoint
 from varloom.sinks import tables as sinks
 from varloom.sources import databases as dbs
 from varloom.sources.lines import numbered_lines
 from varloom.sources.samples import FIXED_VCF_FIELDS, header_samples, sample_index
+from varloom.sources.variant_list import read_variant_list
 from varloom.sources.vcf import parse_records
 
 log = logging.getLogger(__name__)
@@ -159,6 +163,23 @@ def publish_annotation_db(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  "clnsig")
 
 
+def look_up_clinical_records(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Every current clinical record that shares a base with an allele of the input list.
+
+    ``database`` is the table folder of a published database; one is published first where it is not given.
+    """
+    if database is None:
+        records = dbs.latest_release(dbs.build_clinvar_db(table(spark, data_dir, "clinvar_records")))
+        database, _ = sinks.publish_annotation_db(records.select(*IDENTITY, "release", "clnsig"), fresh_path(spark, "clinvar_published"))
+    published = spark.read.schema("start long, end long, ref string, alt string, release string, clnsig string, chrom string").parquet(database)
+    listed, _ = read_variant_list(table(spark, data_dir, "variant_list"))
+    pairs = annotate.records_at(listed.drop("others"), published)
+    same = reduce(and_, (F.col(f"position.{mine}") == F.col(f"record.{theirs}")
+                         for mine, theirs in (("start", "start"), ("end", "end"), ("ref", "ref"), ("obs", "alt"))))
+    return pairs.select("position.line_no", *(f"record.{name}" for name in (*IDENTITY, "release", "clnsig")),
+                        F.coalesce(same, F.lit(False)).alias("same_allele"))
+
+
 def arrange_report(spark: SparkSession, data_dir: str, layout: str = "hg38") -> DataFrame:
     """Report columns ordered by group with the display key last."""
     return arrange(table(spark, data_dir, "variant_report"), layout)

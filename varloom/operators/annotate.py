@@ -9,12 +9,14 @@ distinct arrays before joining back.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from varloom.functions.alleles import IDENTITY, REPORT_IDENTITY, canonical_chrom
-from varloom.operators.intervals import DEFAULT_BIN, overlap_collect
+from varloom.functions.alleles import EMPTY_ALLELE, IDENTITY, REPORT_IDENTITY, canonical_chrom
+from varloom.operators.intervals import DEFAULT_BIN, overlap_collect, overlap_pairs
 from varloom.plans.sizing import broadcast_limit, fits_broadcast
 
 # Bits of one bitmap row.
@@ -80,6 +82,27 @@ def annotate_hits(variants: DataFrame, hits: DataFrame, db_name: str,
     return annotate_exact(variants, latest_hit_values(seen_hits(hits, variants), db_name, value_name), [value_name])
 
 
+def _bases_touched(alleles: DataFrame) -> DataFrame:
+    """``first`` and ``last`` base of each allele: an insertion touches its start; none is left where the end precedes the start."""
+    last = F.when(F.col("ref") == EMPTY_ALLELE, F.col("start")).otherwise(F.col("end"))
+    return alleles.select("chrom", F.col("start").alias("first"), last.alias("last"), F.struct(*alleles.columns).alias("row")).filter("first <= last")
+
+
+def records_at(positions: DataFrame, database: DataFrame, bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Pairs ``(position, record)`` of rows that share a base, whatever their alleles.
+
+    Both tables have ``chrom, start, end`` and ``ref``. ``database`` is laid
+    out by chromosome and start: only the chromosomes of the positions are
+    read, and of those only the files and row groups with starts up to the last position.
+    """
+    wanted = _bases_touched(positions)
+    # One row per chromosome.
+    reach = wanted.groupBy("chrom").agg(F.max("last").alias("last")).collect()
+    near = reduce(or_, ((F.col("chrom") == row["chrom"]) & (F.col("start") <= row["last"]) for row in reach), F.lit(False))
+    sides = [side.withColumnsRenamed({"first": "start", "last": "end"}) for side in (_bases_touched(database.filter(near)), wanted)]
+    return overlap_pairs(*sides, bin_size).select(F.col("r_row").alias("position"), F.col("row").alias("record"))
+
+
 def annotate_regions(variants: DataFrame, regions: DataFrame, track: str | None = None,
                      out: str = "names", value: str = "name",
                      bin_size: int = DEFAULT_BIN) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,40 +113,61 @@ def read_vcf_parts(spark: SparkSession, path: str) -> list[str]:
 
 
 class ClinvarStore:
-    """A clinical database under ``root``, stored as Parquet versions; each merge writes a new version.
-
-    The current version is the newest one that was written to its end, so any
-    later session can go on from it, and a merge that failed half-way changes
-    nothing. Merging the same release again yields the same rows.
+    """A clinical database under ``root`` that takes in one release after another.
+
+    Each chromosome's rows lie in a folder of their own. A merge writes new
+    folders for the chromosomes that the release holds and then a list of all
+    current folders. The newest complete list is the database, so a merge that
+    failed half-way changes nothing, readers see either the old or the new
+    state, and any later session can go on. Merging the same release again
+    yields the same rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _versions(self) -> list[tuple[int, bool]]:
-        """Number of every version on storage, and whether it is complete."""
-        fs, root = hadoop_path(self.spark, self.root)
+    def _lists(self) -> list[tuple[int, bool]]:
+        """Number of every list of folders on storage, and whether it is complete."""
+        fs, root = hadoop_path(self.spark, os.path.join(self.root, "lists"))
         if not fs.exists(root):
             return []
         found = [entry.getPath() for entry in fs.listStatus(root)]
-        done = [fs.exists(hadoop_path(self.spark, f"{path.toString()}/_SUCCESS")[1]) for path in found]
-        return sorted((int(path.getName().removeprefix("v")), complete) for path, complete in zip(found, done))
+        return sorted((int(path.getName()), fs.exists(hadoop_path(self.spark, f"{path.toString()}/_SUCCESS")[1])) for path in found)
+
+    def folders(self) -> dict[str, str]:
+        """The current folder of each chromosome; empty before the first merge."""
+        complete = [number for number, done in self._lists() if done]
+        if not complete:
+            return {}
+        return {row["chrom"]: row["folder"] for row in self.spark.read.parquet(self._list_path(complete[-1])).collect()}
+
+    def _list_path(self, number: int) -> str:
+        return os.path.join(self.root, "lists", f"{number:05d}")
 
-    def _path(self, version: int) -> str:
-        return os.path.join(self.root, f"v{version:05d}")
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        return self.spark.read.parquet(*(os.path.join(self.root, folder) for folder in folders))
 
     def read(self) -> DataFrame | None:
         """The current database, or None before the first merge."""
-        complete = [version for version, done in self._versions() if done]
-        return self.spark.read.parquet(self._path(complete[-1])) if complete else None
+        folders = self.folders()
+        return self._read(folders.values()) if folders else None
 
     def merge(self, release_rows: DataFrame) -> DataFrame:
         """Merge a release and return the new current database."""
-        merged = upsert_clinvar_releases(self.read(), release_rows)
-        last = max((version for version, _ in self._versions()), default=0)
-        merged.write.parquet(self._path(last + 1))
-        return self.read()
+        folders = self.folders()
+        touched = [row["chrom"] for row in release_rows.select("chrom").distinct().collect()]
+        if touched:
+            before = [folders[chrom] for chrom in touched if chrom in folders]
+            merged = upsert_clinvar_releases(self._read(before) if before else None, release_rows)
+            number = max((number for number, _ in self._lists()), default=0) + 1
+            # Unique, as a merge that failed may have left its folder behind.
+            version = f"rows-{number:05d}-{uuid.uuid4().hex[:12]}"
+            merged.withColumn("folder", F.hex("chrom")).write.partitionBy("folder").parquet(os.path.join(self.root, version))
+            folders |= {chrom: f"{version}/folder={chrom.encode().hex().upper()}" for chrom in touched}
+            listed = self.spark.createDataFrame(sorted(folders.items()), "chrom string, folder string")
+            listed.coalesce(1).write.parquet(self._list_path(number))
+        return self.read() if folders else release_rows
 
 
 def publish_annotation_db(db: DataFrame, path: str, bin_size: int = 1000,
