@@ -11,7 +11,7 @@ from varloom.functions.alleles import IDENTITY
 from varloom.jobs import reports as report_jobs
 from varloom.jobs import sql_fragments as q
 from varloom.jobs.common import report_and_samples, table
-from varloom.operators import annotate, screening
+from varloom.operators import annotate, relatedness, screening
 from varloom.operators import cohort as coh
 from varloom.operators.coding import coding_changes
 from varloom.operators.filters import best_condition, rare_condition
@@ -143,6 +143,32 @@ def read_variant_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants
 
 
+def homozygosity_runs(spark: SparkSession, data_dir: str, least_lines: int = 25) -> DataFrame:
+    """Long stretches without a heterozygous call, per sample and autosome."""
+    return relatedness.homozygosity_runs(table(spark, data_dir, "vcf_records"), _samples(spark, data_dir), least_lines)
+
+
+def sample_kinship(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kinship of every pair of samples, and whether the pedigree puts them into one family."""
+    pairs = relatedness.sample_kinship(table(spark, data_dir, "vcf_records"), _samples(spark, data_dir))
+    # One row per person.
+    members = table(spark, data_dir, "cohort_samples")
+    for side in "ab":
+        family = members.select(F.col("sample_id").alias(f"sample_{side}"), F.col("family_id").alias(f"family_{side}"))
+        pairs = pairs.join(F.broadcast(family), f"sample_{side}", "left")
+    return pairs.select("sample_a", "sample_b", "n_lines", "n_both_het", "n_opposite", "kinship",
+                        (F.col("family_a") == F.col("family_b")).alias("same_family"))
+
+
+def recurrent_candidate_genes(spark: SparkSession, data_dir: str, least_families: int = 2) -> DataFrame:
+    """Genes with candidates in children of at least two families."""
+    report, samples = report_and_samples(spark, data_dir)
+    pedigree = table(spark, data_dir, "cohort_samples")
+    families = {row["sample_id"]: row["family_id"] for row in pedigree.select("sample_id", "family_id").collect()}
+    return relatedness.recurrent_candidate_genes(report, samples, sequenced_trios(pedigree, samples), families,
+                                                 least_families=least_families)
+
+
 def listed_coding_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effect, cDNA change and protein change of the input list's alleles in every transcript whose coding bases hold them."""
     variants, _ = parse_variant_list(table(spark, data_dir, "variant_list"))
