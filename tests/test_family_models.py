@@ -11,6 +11,7 @@ from varloom.operators import filters as flt
 from varloom.operators import inheritance as inh
 from varloom.operators import sparse
 from varloom.plans import reports
+from varloom.plans.layouts import arrange_report
 
 SAMPLES = ["mother", "father", "child", "twin"]
 FREQS = ["esp6500siv2_all", "g1000_2015aug_all", "gnomad211_exome", "gnomad312_genome",
@@ -126,6 +127,51 @@ def test_couple_and_family_reports(family):
     assert ("shared_hom", "all", "v08") in got and ("shared_het", "best", "v01") in got
 
 
+def labelled(report, *columns):
+    """``(columns, ids)`` with the ids of each group of labels joined by spaces."""
+    groups = {}
+    for *label, vid in report.select(*columns, "vid").collect():
+        groups.setdefault(tuple(label), []).append(vid)
+    return {label: " ".join(sorted(vids)) for label, vids in groups.items()}
+
+
+def test_sparse_trio_report_filters_before_it_matches(family):
+    report = reports.sparse_trio_report(family, SAMPLES, "child", "mother", "father")
+    # Only v06 of gene GD passes the filters, so GD has no second origin; v12 gives GA one.
+    assert labelled(report, "model") == {("de_novo",): "v01", ("x_linked",): "v09", ("recessive",): "v08 v09",
+                                         ("compound_het",): "v01 v03 v04 v12"}
+
+
+def test_twin_report_filters_after_it_matches(family):
+    report = reports.twin_report(family, SAMPLES, ["child", "twin"], "mother", "father")
+    assert {row.sample_id for row in report.select("sample_id").collect()} == {"child"}
+    assert labelled(report, "sharing", "model", "tier") == {
+        ("discordant", "de_novo", "all"): "v02 v10", ("discordant", "de_novo", "best"): "v10",
+        ("discordant", "x_linked", "all"): "v09", ("discordant", "x_linked", "best"): "v09",
+        ("discordant", "recessive", "all"): "v09", ("discordant", "recessive", "best"): "v09",
+        ("discordant", "compound_het", "all"): "v01 v05 v06 v07 v12", ("discordant", "compound_het", "best"): "v01 v06 v07 v12",
+        ("concordant", "de_novo", "all"): "v01", ("concordant", "de_novo", "best"): "v01",
+        ("concordant", "recessive", "all"): "v08", ("concordant", "recessive", "best"): "v08",
+        # v04 has no PASS, which this filter asks for.
+        ("concordant", "compound_het", "all"): "v03 v04", ("concordant", "compound_het", "best"): "v03"}
+
+
+def test_case_control_report_tiers(family):
+    report = reports.case_control_report(family, SAMPLES, ["child", "twin"])
+    # Frequencies and functional classes count, FILTER does not.
+    assert labelled(report, "sample_id", "tier") == {(case, tier): "v01 v03 v04 v08" for case in ("child", "twin") for tier in ("all", "best")}
+
+
+def test_report_columns_are_arranged_by_group(spark):
+    columns = ["calls", "pli", "note", "clnsig", "uk10k", "exac03", "obs", "gene", "panels", "qual", "ref", "end", "start", "chrom", "segdup", "func"]
+    row = spark.createDataFrame([("0/1", *"abcdefghijklmno")], ", ".join(f"{name} string" for name in columns))
+    front, back = ["chrom", "start", "end", "ref", "obs", "func", "gene", "segdup"], ["clnsig", "panels", "pli"]
+    assert arrange_report(row).columns == [*front, "exac03", *back, "note", "uk10k", "qual", "calls", "variant_key"]
+    old = arrange_report(row, "hg19")
+    assert old.columns == [*front, "uk10k", "exac03", *back, "note", "qual", "calls", "variant_key"]
+    assert old.first()["variant_key"] == "m-l-j-f"
+
+
 def test_unknown_sample_raises(family):
     with pytest.raises(ValueError):
         inh.trio_de_novo(family, SAMPLES, "nobody", "mother", "father")
