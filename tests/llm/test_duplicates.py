@@ -1,13 +1,16 @@
 import hashlib
+import itertools
 import random
 import re
 
 import pytest
 import xxhash
 
+from varloom.llm import line_dedup
 from varloom.llm.components import components
 from varloom.llm.exact_dedup import DigestIndex
-from varloom.llm.line_dedup import (drop_repeated_lines, edit_distance, letter_counts, probes, repeated_lines, segments)
+from varloom.llm.line_dedup import (departures, drop_repeated_lines, edit_distance, letter_counts, probes, repeated_lines, segments,
+                                    similar_lines)
 from varloom.llm.simhash import close_links, drop_near_duplicates, near_duplicates
 from varloom.llm.texts import new_folder
 
@@ -161,6 +164,48 @@ def test_repeated_lines_match_brute_force(spark, make_docs):
     assert {(r.doc_id, r.line_no) for r in repeated_lines(make_docs(texts)).collect()} == expected
 
 
+def test_departures_from_reference_lines_find_all_close_lines():
+    texts = ["".join(letters) for length in range(5) for letters in itertools.product("ab", repeat=length)]
+    close = [pair for pair in itertools.combinations(texts, 2) if plain_distance(*pair) <= 2]
+    for references in itertools.product(texts, repeat=2):
+        found = {text: departures(text, *references) for text in texts}
+        for a, b in close:
+            (start, end), reached = found[a]
+            (other_start, other_end), other_reached = found[b]
+            if start != other_start and end != other_end:
+                assert any(reached[i] & other_reached[j] for i in range(3) for j in range(3 - i))
+
+
+def test_crowd_of_altered_lines_is_not_compared_pair_by_pair(spark, make_docs, monkeypatch):
+    """Made-up copies of one line, most with a word replaced and some with one or two letters changed."""
+    random.seed(11)
+    words = ["".join(random.choices("abcdefgh", k=5)) for _ in range(30)]
+    lines = [" ".join(words)] * 3
+    for i in range(400):
+        changed = list(words)
+        changed[random.randrange(30)] = "".join(random.choices("rstuvwxyz", k=random.randint(4, 7)))
+        lines.append(edited(" ".join(changed if i % 4 else words), i % 3 if i % 4 == 0 else 0))
+        if i % 10 == 0:
+            lines.append(edited(lines[-1], 2))
+    different = sorted(set(lines))
+    expected = {frozenset(pair) for pair in itertools.combinations(different, 2) if edit_distance(*pair) <= 2}
+    compared = []
+    rows = line_dedup.text_rows
+    monkeypatch.setattr(line_dedup, "CROWD", 8)
+
+    def counted(df, work, returns):
+        if work is line_dedup._verify:
+            compared.append(df.count())
+        return rows(df, work, returns)
+
+    monkeypatch.setattr(line_dedup, "text_rows", counted)
+    found = similar_lines(make_docs(lines)).collect()
+    names = {xxhash.xxh64_intdigest(line, 42): line for line in different}
+    pairs = [frozenset(names[name % (1 << 64)] for name in (row.line, row.other_line)) for row in found]
+    assert len(pairs) == len(set(pairs)) and set(pairs) == expected
+    assert compared[0] < len(different) ** 2 / 20
+
+
 def test_lines_are_dropped_from_odd_documents(odd_docs, no_docs):
     kept = {r.doc_id: r.text for r in drop_repeated_lines(odd_docs).collect()}
     assert set(kept) == {0, 1, 2, 3, 4, 6, 7, 8, 9, 10}

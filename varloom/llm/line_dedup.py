@@ -5,13 +5,22 @@ segments; two edits leave one of them whole in any similar line, near its old
 place. Each line therefore looks up its substrings of the right length and
 place among the segments of lines as long or up to two characters shorter.
 Pairs found that way are verified by a banded bit-parallel edit distance.
+
+Many lines may share a segment, such as the altered copies of one notice. They
+are not compared with each other but with reference lines, one for the start
+and one for the end. Where two lines depart from these at different places, the
+places are those of their edits, so both are found under the text that one or
+two such edits lead to. Only lines that depart at the same place remain, and get
+reference lines of their own.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varloom.llm.texts import documents, saved, text_rows
@@ -24,6 +33,11 @@ LEAST_CHARACTERS = 24
 REMEMBERED = 1_000_000
 # Letters are counted in this many classes to rule out pairs before they are verified.
 CLASSES = 8
+# Lines that share a segment are compared pair by pair up to this many.
+CROWD = 32
+# Lines that depart from the reference lines at one place are compared pair by pair if they are more than this share of
+# all. Each line goes on in two groups, so smaller shares never add up to more pairs than there were (2 * 0.7 ** 2 < 1).
+LARGEST_SHARE = 0.7
 
 
 def edit_distance(a: str, b: str, most: int = MAX_EDITS) -> int:
@@ -74,36 +88,42 @@ def _cuts(length: int) -> list[int]:
     return [length * i // (MAX_EDITS + 1) for i in range(MAX_EDITS + 2)]
 
 
-def _hashed(length: int, segment: int, text: str) -> int:
-    return xxhash.xxh64_intdigest(text, length * (MAX_EDITS + 1) + segment)
-
+@lru_cache(maxsize=10_000)
+def _segment_places(length: int) -> list[tuple[int, int, int]]:
+    """Start, end and hash seed of the segments of a line of this length."""
+    cuts = _cuts(length)
+    return [(cuts[i], cuts[i + 1], length * (MAX_EDITS + 1) + i) for i in range(MAX_EDITS + 1)]
 
-def segments(line: str) -> list[int]:
-    """Keys of the line's own segments, by the line's length and the segment's place."""
-    cuts = _cuts(len(line))
-    return [_hashed(len(line), i, line[cuts[i]:cuts[i + 1]]) for i in range(MAX_EDITS + 1)]
 
-
-def probes(line: str) -> list[int]:
-    """Keys under which a line as long or up to two characters shorter lists a segment that this line may share.
+@lru_cache(maxsize=10_000)
+def _probe_places(line_length: int) -> list[tuple[int, int, int]]:
+    """Start, end and hash seed of the substrings to look up for a line of this length.
 
     If the first i segments took at least i edits and the ones after the
     rest, the shared one has moved by no more than these limits allow.
     """
-    keys = []
+    places = []
     for shorter in range(MAX_EDITS + 1):
-        length = len(line) - shorter
-        cuts = _cuts(length)
-        for i in range(MAX_EDITS + 1):
-            size = cuts[i + 1] - cuts[i]
-            low = max(cuts[i] - i, cuts[i] + shorter - (MAX_EDITS - i), 0)
-            high = min(cuts[i] + i, cuts[i] + shorter + MAX_EDITS - i, len(line) - size)
-            keys += [_hashed(length, i, line[at:at + size]) for at in range(low, high + 1)]
-    return keys
+        for i, (start, end, seed) in enumerate(_segment_places(line_length - shorter)):
+            size = end - start
+            low = max(start - i, start + shorter - (MAX_EDITS - i), 0)
+            high = min(start + i, start + shorter + MAX_EDITS - i, line_length - size)
+            places += [(at, at + size, seed) for at in range(low, high + 1)]
+    return places
+
+
+def segments(line: str) -> list[int]:
+    """Keys of the line's own segments, by the line's length and the segment's place."""
+    return [xxhash.xxh64_intdigest(line[start:end], seed) for start, end, seed in _segment_places(len(line))]
+
+
+def probes(line: str) -> list[int]:
+    """Keys under which a line as long or up to two characters shorter lists a segment that this line may share."""
+    return [xxhash.xxh64_intdigest(line[start:end], seed) for start, end, seed in _probe_places(len(line))]
 
 
-def _signed(number: int) -> int:
-    return number - (1 << 64) if number >> 63 else number
+def _signed(numbers: list[int]) -> list[int]:
+    return np.array(numbers, np.uint64).view(np.int64).tolist()
 
 
 def letter_counts(line: str) -> int:
@@ -112,35 +132,75 @@ def letter_counts(line: str) -> int:
     return int(np.bincount(codes, minlength=CLASSES).astype(np.uint8).view(np.int64)[0])
 
 
+def _letters_apart(a: str, b: str) -> int:
+    """By how many characters two lines' class counts differ; each edit changes at most two."""
+    counts = np.array([letter_counts(a), letter_counts(b)]).view(np.uint8).reshape(2, CLASSES)
+    return int(np.minimum(counts[0] - counts[1], counts[1] - counts[0]).sum())
+
+
 def _keyed(keys_of):
     def work(parts):
         seen: set[int] = set()
         for rows in parts:
-            found = []
+            keys, names = [], []
             for (text,) in rows:
                 for line in (text or "").split("\n"):
                     if len(line) >= LEAST_CHARACTERS:
-                        name = _signed(xxhash.xxh64_intdigest(line, 42))
+                        name = xxhash.xxh64_intdigest(line, 42)
                         if name not in seen:
                             seen.add(name)
-                            letters = letter_counts(line)
-                            found += [(_signed(key), name, letters) for key in keys_of(line)]
+                            found = keys_of(line)
+                            keys += found
+                            names += [name] * len(found)
             if len(seen) > REMEMBERED:
                 seen.clear()
-            yield found
+            yield list(zip(_signed(keys), _signed(names)))
     return work
 
 
-def _letters_apart(a: str, b: str) -> Column:
-    """By how many characters two lines' class counts differ; each edit changes at most two."""
-    apart = [F.shiftright(F.col(a), 8 * i).bitwiseAND(F.lit(255)) - F.shiftright(F.col(b), 8 * i).bitwiseAND(F.lit(255))
-             for i in range(CLASSES)]
-    return sum((F.least(F.abs(x), 256 - F.abs(x)) for x in apart), F.lit(0))
+def _shared_start(a: str, b: str) -> int:
+    return next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def _start_edits(line: str, reference: str) -> set[str]:
+    """The line after one edit where it departs from the reference line: a character less, the reference's instead, or both."""
+    at = _shared_start(line, reference)
+    letter = reference[at:at + 1]
+    return {line[:at] + line[at + 1:], line[:at] + letter + line[at + 1:], line[:at] + letter + line[at:]} - {line}
+
+
+def _end_edits(line: str, reference: str) -> set[str]:
+    return {text[::-1] for text in _start_edits(line[::-1], reference[::-1])}
+
+
+def departures(line: str, for_start: str, for_end: str) -> tuple[tuple[int, int], list[set[str]]]:
+    """How much of its start and end a line shares with two reference lines, and texts none, one and two edits away.
+
+    Two lines within two edits of each other share as much of their starts,
+    or of their ends, or a text that takes them two edits at most together.
+    """
+    first = _start_edits(line, for_start)
+    both = set().union(*(_end_edits(text, for_end) for text in first))
+    shared = _shared_start(line, for_start), _shared_start(line[::-1], for_end[::-1])
+    return shared, [{line}, first | _end_edits(line, for_end), both]
+
+
+def _depart(parts):
+    for rows in parts:
+        keys, others = [], []
+        for crowd, line, text, size, *references in rows:
+            shared, reached = departures(text, *references)
+            for edits, texts in enumerate(reached):
+                keys += [xxhash.xxh64_intdigest(t, 42) for t in texts]
+                others += [(line, edits, None)] * len(texts)
+            keys += [xxhash.xxh64_intdigest(f"{crowd} {side} {length}") for side, length in enumerate(shared)]
+            others += [(line, None, size)] * len(shared)
+        yield [(key, *other) for key, other in zip(_signed(keys), others)]
 
 
 def _verify(parts):
     for rows in parts:
-        yield [row[:4] for row in rows if edit_distance(row[4], row[5]) <= MAX_EDITS]
+        yield [row[:4] for row in rows if _letters_apart(row[4], row[5]) <= 2 * MAX_EDITS and edit_distance(row[4], row[5]) <= MAX_EDITS]
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -150,19 +210,65 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select("doc_id", "line_no", F.xxhash64("text").alias("line"), F.crc32("text").alias("check"), "text"))
 
 
+def _in_order(pairs: DataFrame) -> DataFrame:
+    return pairs.where("line != other").select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other"))
+
+
+def _crowd_pairs(members: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """Pairs ``(line, other)`` that may be similar among the lines of each crowd; None if there are no crowds.
+
+    ``members`` holds ``(crowd, line)`` and ``texts`` holds ``(line, text)``.
+    """
+    pairs = None
+    members = members.withColumn("of", F.lit(None).cast("bigint"))
+    while not members.isEmpty():
+        known = saved(members.join(texts, "line"), "crowd-texts")
+        # The middle line in alphabetical order starts as most lines do, for as long as most start alike.
+        crowd = Window.partitionBy("crowd")
+        middle = F.ceil(F.col("size") / 2)
+        crowds = (known.select("crowd", "text", F.count(F.lit(1)).over(crowd).alias("size"),
+                               F.row_number().over(crowd.orderBy("text")).alias("by_start"),
+                               F.row_number().over(crowd.orderBy(F.reverse("text"))).alias("by_end"))
+                  .where((F.col("size") > 1) & ((F.col("by_start") == middle) | (F.col("by_end") == middle)))
+                  .groupBy("crowd").agg(F.max("size").alias("size"), F.max(F.when(F.col("by_start") == middle, F.col("text"))).alias("for_start"),
+                                        F.max(F.when(F.col("by_end") == middle, F.col("text"))).alias("for_end")))
+        known = saved(known.join(broadcast_if_small(saved(crowds, "crowds")), "crowd"), "crowd-lines")
+        few = (F.col("size") <= CROWD) | F.coalesce(F.col("size") > LARGEST_SHARE * F.col("of"), F.lit(False))
+        alone = known.where(few).select("crowd", "line")
+        found = saved(text_rows(known.where(~few).select("crowd", "line", "text", "size", "for_start", "for_end"), _depart,
+                                "key bigint, line bigint, edits int, of bigint"), "departures")
+        reached = found.where("edits is not null").select("key", "line", "edits").distinct()
+        other = reached.select("key", F.col("line").alias("other"), F.col("edits").alias("other_edits"))
+        near = (alone.join(alone.withColumnRenamed("line", "other"), "crowd").where("line < other").select("line", "other")
+                .unionByName(_in_order(reached.join(other, "key").where(F.col("edits") + F.col("other_edits") <= MAX_EDITS))))
+        near = saved(near.distinct(), "crowd-pairs")
+        pairs = near if pairs is None else pairs.unionByName(near)
+        members = found.where("edits is null").select(F.col("key").alias("crowd"), "line", "of")
+    return pairs
+
+
 def similar_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Pairs of different lines within two edits, as ``(line, check, other_line, other_check)``, each pair once."""
-    texts, schema = docs.select(text_col), "key bigint, line bigint, letters bigint"
+    texts, schema = docs.select(text_col), "key bigint, line bigint"
     # A line common to many documents arrives once from each task, and is made one before it is joined.
     index = text_rows(texts, _keyed(segments), schema).repartition("key").distinct()
     lookups = text_rows(texts, _keyed(probes), schema).repartition("key").distinct()
-    near = (lookups.join(index.select("key", F.col("line").alias("other"), F.col("letters").alias("other_letters")), "key")
-            .where((F.col("line") != F.col("other")) & (_letters_apart("letters", "other_letters") <= 2 * MAX_EDITS)))
-    pairs = saved(near.select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other")).distinct(),
-                  "line-pairs")
-    wanted = saved(pairs.select("line").unionByName(pairs.select(F.col("other").alias("line"))).distinct(), "paired-lines")
+    # One line stands for a crowd: whoever looks it up belongs to it, as do its own lines, which look up their segments too.
+    same = Window.partitionBy("key")
+    index = (index.select("key", F.col("line").alias("other"), (F.count(F.lit(1)).over(same) > CROWD).alias("crowded"),
+                          F.min("line").over(same).alias("least")).where("not crowded or other = least").drop("least"))
+    near = lookups.join(index, "key").where("crowded or line != other")
+    found = saved(near.select(F.when(F.col("crowded"), F.col("key")).alias("crowd"),
+                              F.when(F.col("crowded"), F.col("line")).otherwise(F.least("line", "other")).alias("line"),
+                              F.when(~F.col("crowded"), F.greatest("line", "other")).alias("other")).distinct(), "line-pairs")
+    wanted = saved(found.select("line").unionByName(found.where("other is not null").select(F.col("other").alias("line"))).distinct(),
+                   "paired-lines")
     full = saved(_lines(docs.withColumn("_no_id", F.lit(0)), "_no_id", text_col).join(broadcast_if_small(wanted), "line")
                  .groupBy("line", "check").agg(F.min("text").alias("text")), "paired-texts")
+    pairs = found.where("other is not null").select("line", "other")
+    crowded = _crowd_pairs(found.where("crowd is not null").select("crowd", "line"), full.select("line", "text"))
+    if crowded is not None:
+        pairs = pairs.unionByName(crowded).distinct()
     other = full.select(F.col("line").alias("other"), F.col("check").alias("other_check"), F.col("text").alias("other_text"))
     both = (pairs.join(full, "line").join(other, "other")
             .select("line", "check", F.col("other").alias("other_line"), "other_check", "text", "other_text"))
