@@ -1,9 +1,10 @@
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer, models
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from varloom.llm import bpe, language_id, quality, token_counts, toxicity
 from varloom.llm.decontaminate import Benchmark, WORD, benchmark_passes, contaminated, drop_contaminated, shingle_hashes, similarity
@@ -34,6 +35,32 @@ def test_fragments_encode_as_random_texts():
         assert decoded == tokenizer.decode(true, skip_special_tokens=False)
 
 
+def test_plain_words_go_straight_to_the_merges():
+    spec = bpe.tokenizer_text()
+    tokenizer, encoder = Tokenizer.from_str(spec), bpe.FragmentEncoder(spec)
+    random.seed(6)
+    plain = ["".join(random.choices(bpe.LETTERS, k=random.randint(1, 12))) + random.choice(["", ",", "...", "?!"]) for _ in range(3000)]
+    others = ["it's", "e\u0301t\u00e9", "a1", "(word)", "<|endoftext|>", "\u03a3\u03a3", "..."]
+    asked = []
+
+    def encode(texts, **settings):
+        asked.extend(texts)
+        return tokenizer.encode_batch_fast(texts, **settings)
+
+    encoder.tokenizer = SimpleNamespace(encode_batch_fast=encode, decode_batch=tokenizer.decode_batch)
+    for text, (_, ids, decoded) in zip(plain + others, encoder.encode(plain + others)):
+        true = tokenizer.encode(text, add_special_tokens=False).ids
+        assert (ids, decoded) == (" ".join(map(str, true)), tokenizer.decode(true, skip_special_tokens=False))
+    assert sorted(asked) == sorted(others)
+
+
+def test_words_are_not_plain_to_a_tokenizer_that_joins_marks():
+    tokenizer = Tokenizer.from_str(bpe.tokenizer_text())
+    assert bpe.letter_forms(tokenizer)
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    assert bpe.letter_forms(tokenizer) is None
+
+
 @pytest.mark.parametrize("crossing", [False, True])
 def test_piece_counts_match_the_tokenizer(crossing):
     random.seed(4)

@@ -3,6 +3,10 @@
 A byte that never stands next to another byte inside any vocabulary token is
 a certain cut: no merge can reach across it. Texts are cut there, every
 distinct fragment is encoded once by the tokenizer, and the parts are joined.
+
+Most fragments are a plain word, perhaps with marks after it. These go straight
+to the tokenizer's merges: its normalizer and pre-tokenizer, which take most of
+the time, are asked once what they make of each letter.
 """
 
 from __future__ import annotations
@@ -10,6 +14,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +27,10 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Fragments a task remembers before it starts afresh.
 REMEMBERED = 250_000
 ASCII_SPACE = b" \t\n\x0b\f\r"
+# No letter here is changed by the ones beside it, neither in lower case nor when characters are composed.
+LETTERS = "".join(chr(code) for code in range(256) if re.match("[A-Za-zÀ-ÖØ-öø-ÿ]", chr(code)))
+MARKS = ",.;:!?"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
 
 
 def inner_pairs(tokenizer_json: str) -> set[tuple[int, int]]:
@@ -42,6 +51,19 @@ def cutting_spaces(tokenizer_json: str) -> bytes:
     return bytes(b for b in ASCII_SPACE if b not in joined)
 
 
+def letter_forms(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """What the merges get for each letter of a plain word; None if this tokenizer treats words or marks in another way."""
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    forms = {ord(letter): "".join(pieces(letter)) for letter in LETTERS}
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    plain = (pieces(LETTERS + MARKS) == [LETTERS.translate(forms), MARKS] and tokenizer.post_processor is None
+             and all(set(content) - set(LETTERS + MARKS) for content in added))
+    return forms if plain else None
+
+
 class FragmentEncoder:
     """Encodes texts fragment by fragment; for tokenizers that drop white space between words."""
 
@@ -54,17 +76,32 @@ class FragmentEncoder:
         cuts = cutting_spaces(tokenizer_json)
         if cuts != ASCII_SPACE:
             raise ValueError("the vocabulary joins white space to other characters")
+        self.merges = self.tokenizer.model
+        self.forms = letter_forms(self.tokenizer)
         # The ids of every fragment met, and what those decode to that does not decode to itself.
         self.known: dict[bytes, bytes] = {}
         self.changed: dict[bytes, bytes] = {}
 
+    def _ids(self, fragments: list[str]) -> list[list[int]]:
+        words = [PLAIN_WORD.fullmatch(fragment) if self.forms else None for fragment in fragments]
+        others = [fragment for fragment, word in zip(fragments, words) if not word]
+        codes = iter(self.tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize, ids = self.merges.tokenize, []
+        for word in words:
+            if word:
+                letters, marks = word.groups()
+                tokens = tokenize(letters.translate(self.forms))
+                ids.append([token.id for token in (tokens + tokenize(marks) if marks else tokens)])
+            else:
+                ids.append(next(codes).ids)
+        return ids
+
     def _learn(self, fragments: set[bytes]) -> None:
         if len(self.known) > REMEMBERED:
             self.known.clear()
             self.changed.clear()
         new = list(fragments.difference(self.known))
-        codes = self.tokenizer.encode_batch_fast([fragment.decode() for fragment in new], add_special_tokens=False)
-        ids = [code.ids for code in codes]
+        ids = self._ids([fragment.decode() for fragment in new])
         self.known.update(zip(new, (" ".join(map(str, numbers)).encode() for numbers in ids)))
         decoded = map(str.encode, self.tokenizer.decode_batch(ids, skip_special_tokens=False))
         self.changed.update((fragment, text) for fragment, text in zip(new, decoded) if fragment != text)
