@@ -2,6 +2,8 @@
 
 import random
 
+import pyarrow as pa
+
 import corpus_pipeline
 
 WORDS = {"en": "the of and house river walk green stone under light over bread water".split(),
@@ -24,3 +26,14 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(kept) == set(range(40)) | {101}
     assert first not in kept[101].text
     assert all(row.token_ids and row.decoded for row in kept.values())
+
+
+def test_workers_get_few_documents_at_a_time(spark, tmp_path, monkeypatch):
+    def batch_sizes(spark, docs, data_dir):
+        return docs.coalesce(1).mapInArrow(lambda batches: (pa.record_batch({"rows": [batch.num_rows]}) for batch in batches), "rows bigint")
+
+    spark.range(2500).selectExpr("id AS doc_id", "'a' AS text").coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", batch_sizes)])
+    before = spark.conf.get(corpus_pipeline.BATCH_ROWS)
+    assert sorted(row.rows for row in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [500, 1000, 1000]
+    assert spark.conf.get(corpus_pipeline.BATCH_ROWS) == before
