@@ -206,6 +206,26 @@ def test_crowd_of_altered_lines_is_not_compared_pair_by_pair(spark, make_docs, m
     assert compared[0] < len(different) ** 2 / 20
 
 
+def test_lines_with_other_letters_are_not_paired(spark, make_docs, monkeypatch):
+    """Made-up lines that share two of their three segments, and one copy with two letters changed."""
+    random.seed(12)
+    shared = "".join(random.choices("abcdefgh", k=40))
+    lines = ["".join(random.choices("ijklmnopqrstuvwxyz", k=20)) + shared for _ in range(30)]
+    lines.append("A" + lines[0][1:-1] + "B")
+    compared = []
+    rows = line_dedup.text_rows
+
+    def counted(df, work, returns):
+        if work is line_dedup._verify:
+            compared.append(df.count())
+        return rows(df, work, returns)
+
+    monkeypatch.setattr(line_dedup, "text_rows", counted)
+    (pair,) = similar_lines(make_docs(lines)).collect()
+    assert {pair.line % (1 << 64), pair.other_line % (1 << 64)} == {xxhash.xxh64_intdigest(line, 42) for line in (lines[0], lines[-1])}
+    assert compared[0] < len(lines)
+
+
 def test_lines_are_dropped_from_odd_documents(odd_docs, no_docs):
     kept = {r.doc_id: r.text for r in drop_repeated_lines(odd_docs).collect()}
     assert set(kept) == {0, 1, 2, 3, 4, 6, 7, 8, 9, 10}

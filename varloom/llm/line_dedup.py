@@ -4,7 +4,8 @@ Similar lines are found by a segment-partition join. A line is cut into three
 segments; two edits leave one of them whole in any similar line, near its old
 place. Each line therefore looks up its substrings of the right length and
 place among the segments of lines as long or up to two characters shorter.
-Pairs found that way are verified by a banded bit-parallel edit distance.
+Pairs found that way are verified by a banded bit-parallel edit distance, but
+only if few of their letters are odd in number in one line and even in the other.
 
 Many lines may share a segment, such as the altered copies of one notice. They
 are not compared with each other but with reference lines, one for the start
@@ -20,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from varloom.llm.texts import documents, saved, text_rows
@@ -198,6 +199,11 @@ def _depart(parts):
         yield [(key, *other) for key, other in zip(_signed(keys), others)]
 
 
+def _listed(parts):
+    for rows in parts:
+        yield [row[:3] for row in rows if row[0] in _signed(segments(row[3]))]
+
+
 def _verify(parts):
     for rows in parts:
         yield [row[:4] for row in rows if _letters_apart(row[4], row[5]) <= 2 * MAX_EDITS and edit_distance(row[4], row[5]) <= MAX_EDITS]
@@ -210,6 +216,17 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select("doc_id", "line_no", F.xxhash64("text").alias("line"), F.crc32("text").alias("check"), "text"))
 
 
+def _odd_letters(text: str) -> Column:
+    """A bit for each of 64 classes of characters, set if the text holds an odd number of them."""
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("bigint"), lambda odd, letter: odd.bitwiseXOR(F.call_function(
+        "shiftleft", F.lit(1).cast("bigint"), F.ascii(letter))))
+
+
+def _may_be_similar() -> Column:
+    """Each edit changes at most two bits."""
+    return F.bit_count(F.col("odd").bitwiseXOR(F.col("other_odd"))) <= 2 * MAX_EDITS
+
+
 def _in_order(pairs: DataFrame) -> DataFrame:
     return pairs.where("line != other").select(F.least("line", "other").alias("line"), F.greatest("line", "other").alias("other"))
 
@@ -217,7 +234,7 @@ def _in_order(pairs: DataFrame) -> DataFrame:
 def _crowd_pairs(members: DataFrame, texts: DataFrame) -> DataFrame | None:
     """Pairs ``(line, other)`` that may be similar among the lines of each crowd; None if there are no crowds.
 
-    ``members`` holds ``(crowd, line)`` and ``texts`` holds ``(line, text)``.
+    ``members`` holds ``(crowd, line)`` and ``texts`` holds ``(line, text, odd)``.
     """
     pairs = None
     members = members.withColumn("of", F.lit(None).cast("bigint"))
@@ -234,13 +251,15 @@ def _crowd_pairs(members: DataFrame, texts: DataFrame) -> DataFrame | None:
                                         F.max(F.when(F.col("by_end") == middle, F.col("text"))).alias("for_end")))
         known = saved(known.join(broadcast_if_small(saved(crowds, "crowds")), "crowd"), "crowd-lines")
         few = (F.col("size") <= CROWD) | F.coalesce(F.col("size") > LARGEST_SHARE * F.col("of"), F.lit(False))
-        alone = known.where(few).select("crowd", "line")
+        alone = known.where(few).select("crowd", "line", "odd")
         found = saved(text_rows(known.where(~few).select("crowd", "line", "text", "size", "for_start", "for_end"), _depart,
                                 "key bigint, line bigint, edits int, of bigint"), "departures")
         reached = found.where("edits is not null").select("key", "line", "edits").distinct()
         other = reached.select("key", F.col("line").alias("other"), F.col("edits").alias("other_edits"))
-        near = (alone.join(alone.withColumnRenamed("line", "other"), "crowd").where("line < other").select("line", "other")
-                .unionByName(_in_order(reached.join(other, "key").where(F.col("edits") + F.col("other_edits") <= MAX_EDITS))))
+        near = (alone.join(alone.withColumnsRenamed({"line": "other", "odd": "other_odd"}), "crowd")
+                .where(F.expr("line < other") & _may_be_similar()).select("line", "other")
+                .unionByName(reached.join(other, "key").where(F.expr("line < other") & (F.col("edits") + F.col("other_edits") <= MAX_EDITS))
+                             .select("line", "other")))
         near = saved(near.distinct(), "crowd-pairs")
         pairs = near if pairs is None else pairs.unionByName(near)
         members = found.where("edits is null").select(F.col("key").alias("crowd"), "line", "of")
@@ -253,24 +272,21 @@ def similar_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:
     # A line common to many documents arrives once from each task, and is made one before it is joined.
     index = text_rows(texts, _keyed(segments), schema).repartition("key").distinct()
     lookups = text_rows(texts, _keyed(probes), schema).repartition("key").distinct()
-    # One line stands for a crowd: whoever looks it up belongs to it, as do its own lines, which look up their segments too.
-    same = Window.partitionBy("key")
-    index = (index.select("key", F.col("line").alias("other"), (F.count(F.lit(1)).over(same) > CROWD).alias("crowded"),
-                          F.min("line").over(same).alias("least")).where("not crowded or other = least").drop("least"))
-    near = lookups.join(index, "key").where("crowded or line != other")
-    found = saved(near.select(F.when(F.col("crowded"), F.col("key")).alias("crowd"),
-                              F.when(F.col("crowded"), F.col("line")).otherwise(F.least("line", "other")).alias("line"),
-                              F.when(~F.col("crowded"), F.greatest("line", "other")).alias("other")).distinct(), "line-pairs")
-    wanted = saved(found.select("line").unionByName(found.where("other is not null").select(F.col("other").alias("line"))).distinct(),
-                   "paired-lines")
+    # One line stands for all that list a segment. They look up their own segments too, so whoever does is all of the group.
+    index = index.groupBy("key").agg(F.min("line").alias("other"), F.count(F.lit(1)).alias("size"))
+    found = saved(lookups.join(index, "key").where("size > 1 or line != other"), "shared-segments")
+    wanted = saved(found.select("line").unionByName(found.select(F.col("other").alias("line"))).distinct(), "paired-lines")
     full = saved(_lines(docs.withColumn("_no_id", F.lit(0)), "_no_id", text_col).join(broadcast_if_small(wanted), "line")
-                 .groupBy("line", "check").agg(F.min("text").alias("text")), "paired-texts")
-    pairs = found.where("other is not null").select("line", "other")
-    crowded = _crowd_pairs(found.where("crowd is not null").select("crowd", "line"), full.select("line", "text"))
+                 .groupBy("line", "check").agg(F.min("text").alias("text")).withColumn("odd", _odd_letters("text")), "paired-texts")
+    texts = full.select("line", "text", "odd")
+    groups = saved(found.where(F.col("size").between(2, CROWD)).select("key", "line").join(texts, "line"), "segment-groups")
+    listed = text_rows(groups.select("key", "line", "odd", "text"), _listed, "key bigint, other bigint, other_odd bigint")
+    pairs = _in_order(found.where("size = 1")).unionByName(_in_order(groups.join(listed, "key").where(_may_be_similar()))).distinct()
+    crowded = _crowd_pairs(found.where(F.col("size") > CROWD).select(F.col("key").alias("crowd"), "line"), texts)
     if crowded is not None:
         pairs = pairs.unionByName(crowded).distinct()
     other = full.select(F.col("line").alias("other"), F.col("check").alias("other_check"), F.col("text").alias("other_text"))
-    both = (pairs.join(full, "line").join(other, "other")
+    both = (pairs.join(full.drop("odd"), "line").join(other, "other")
             .select("line", "check", F.col("other").alias("other_line"), "other_check", "text", "other_text"))
     return text_rows(both, _verify, "line bigint, check bigint, other_line bigint, other_check bigint")
 
