@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from varloom.llm.texts import documents, text_function
+from varloom.llm.texts import TEXTS_AT_ONCE, documents, text_function
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Fragments a task remembers before it starts afresh.
@@ -128,7 +128,7 @@ def tokenizer_text(folder: str | None = None, name: str = TOKENIZER_FILE) -> str
 def encoded(tokenizer_json: str, text_col: str = "text"):
     """Column of ``struct<n_tokens, ids, decoded>``; ids are decimal and joined by spaces. Null is the empty text."""
     return text_function(lambda: FragmentEncoder(tokenizer_json).encode,
-                         "n_tokens bigint, ids string, decoded string")(text_col)
+                         "n_tokens bigint, ids string, decoded string", TEXTS_AT_ONCE)(text_col)
 
 
 def encode_documents(docs: DataFrame, tokenizer_json: str, text_col: str = "text") -> DataFrame:

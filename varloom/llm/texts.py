@@ -29,12 +29,14 @@ def _give_back() -> None:
         trim(0)
 
 
-def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str) -> Callable[[Column | str], Column]:
+def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str,
+                  results_at_once: int = RESULTS_AT_ONCE) -> Callable[[Column | str], Column]:
     """A column function over text.
 
     ``start`` runs once per task and returns the function that maps a list of
     texts (null arrives as the empty text) to as many values of the SQL type
-    ``returns``.
+    ``returns``. Results longer than the texts are best handed on in shorter
+    pieces than usual.
     """
     spark_type = _parse_datatype_string(returns)
     arrow_type = to_arrow_type(spark_type)
@@ -43,8 +45,8 @@ def text_function(start: Callable[[], Callable[[list[str]], list]], returns: str
         _give_back()
         work = start()
         for batch in batches:
-            for first in range(0, len(batch), RESULTS_AT_ONCE):
-                piece, values = batch.slice(first, RESULTS_AT_ONCE), []
+            for first in range(0, len(batch), results_at_once):
+                piece, values = batch.slice(first, results_at_once), []
                 for at in range(0, len(piece), TEXTS_AT_ONCE):
                     values += work([text or "" for text in piece.slice(at, TEXTS_AT_ONCE).to_pylist()])
                 yield pa.array(values, arrow_type)
